@@ -215,7 +215,7 @@ def _moment_rows(columns: Sequence[str], groups: Sequence[str]):
                 gk = gkey if isinstance(gkey, tuple) else (gkey,)
                 for g, v in zip(groups, gk):
                     res[g] = v
-            yield res[res["n"] > 0]
+            yield res
 
     return fn
 

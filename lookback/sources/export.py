@@ -38,4 +38,4 @@ def sample_sink(frames: Mapping[int, DataFrame], fraction: float, path: str, see
         part = df.sample(withReplacement=False, fraction=fraction, seed=seed).withColumn("window_days", F.lit(w))
         parts = part if parts is None else parts.unionByName(part)
     parts.write.mode("errorifexists").partitionBy("window_days").parquet(path)
-    return parts.sparkSession.read.parquet(path)
+    return parts.sparkSession.read.schema(parts.schema).parquet(path)

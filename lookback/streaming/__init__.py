@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous publishing and incremental matrix builds."""
