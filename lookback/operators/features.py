@@ -25,51 +25,68 @@ from pyspark.sql import types as T
 
 from lookback import spec as S
 from lookback.functions.dates import weekday_number, yyyymmdd_to_date
+from lookback.functions.sql import select_sql
 
 _FP = "_row_fp"
 _WINDOW = "_window"
 
 
-def row_fingerprint(columns: Iterable[str]) -> Column:
-    """64-bit hash of a whole row; NULL and a value never hash alike, NaN equals NaN.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def fingerprint_sql(columns: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of a whole row; NULL and a value never hash alike, NaN equals NaN.
 
     Each value is followed by its null flag, because the hash skips NULLs and
     (NULL, 5) would otherwise collide with (5, NULL).
     """
-    parts: list[Column] = []
+    parts = []
     for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts)
+        parts += [_q(c), f"{_q(c)} IS NULL"]
+    return f"xxhash64({', '.join(parts)})"
 
 
-def fill_value(c: Column, dtype: T.DataType) -> Column:
+def row_fingerprint(columns: Iterable[str]) -> Column:
+    return F.expr(fingerprint_sql(columns))
+
+
+def fill_sql(expr: str, dtype: T.DataType) -> str:
     """Missing (NULL, or NaN for doubles) becomes 0 of the column's type."""
-    zero = F.lit(0).cast(dtype)
+    zero = f"CAST(0 AS {dtype.simpleString()})"
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.coalesce(F.nanvl(c, zero), zero)
-    return F.coalesce(c, zero)
+        return f"coalesce(nanvl({expr}, {zero}), {zero})"
+    return f"coalesce({expr}, {zero})"
 
 
-def cap_value(c: Column, dtype: T.DataType, cap: int) -> Column:
+def cap_sql(expr: str, dtype: T.DataType, cap: int) -> str:
     """Fill first, then values above ``cap`` become ``cap``; no lower bound."""
-    filled = fill_value(c, dtype)
-    return F.when(filled > F.lit(cap), F.lit(cap).cast(dtype)).otherwise(filled)
+    filled = fill_sql(expr, dtype)
+    return f"CASE WHEN {filled} > {cap} THEN CAST({cap} AS {dtype.simpleString()}) ELSE {filled} END"
 
 
-def one_hot(c: Column, value: str) -> Column:
+def one_hot_sql(expr: str, value: str) -> str:
     """1 when the trimmed text equals ``value`` (case-sensitive), else 0; NULL gives 0."""
-    return F.when(F.trim(c) == F.lit(value), F.lit(1)).otherwise(F.lit(0))
+    quoted = value.replace("'", "\\'")
+    return f"CASE WHEN trim({expr}) = '{quoted}' THEN 1 ELSE 0 END"
 
 
-def feature_expr(feature: S.Feature, spec: S.FeatureSpec, types: Mapping[str, T.DataType]) -> Column:
-    src = F.col(feature.source)
+def fill_value(c: Column, dtype: T.DataType) -> Column:
+    zero = F.lit(0).cast(dtype)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.coalesce(F.nanvl(c, zero), zero)
+    return F.coalesce(c, zero)
+
+
+def feature_sql(feature: S.Feature, spec: S.FeatureSpec, types: Mapping[str, T.DataType]) -> str:
+    src = _q(feature.source)
     dtype = types.get(feature.source, T.DoubleType())
     if feature.kind == "flag":
-        return one_hot(src, feature.value or "")
+        return one_hot_sql(src, feature.value or "")
     if feature.kind == "fill":
-        return fill_value(src, dtype)
+        return fill_sql(src, dtype)
     if feature.kind == "cap":
-        return cap_value(src, dtype, spec.cap)
+        return cap_sql(src, dtype, spec.cap)
     return src
 
 
@@ -78,13 +95,15 @@ def clean_window(df: DataFrame, window_days: int, spec: S.FeatureSpec) -> DataFr
 
     Output: key, snapshot, the row fingerprint and the window's suffixed features.
     Source columns the spec does not name are pruned, so the scan reads only
-    what the matrix needs plus what the fingerprint covers.
+    what the matrix needs plus what the fingerprint covers.  Expressions are
+    passed as SQL text, one call per column, which keeps planning of wide
+    matrices fast.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     s = S.suffix(window_days)
-    cols = [F.col(S.KEY), F.col(S.SNAPSHOT), row_fingerprint(df.columns).alias(_FP)]
-    cols += [feature_expr(f, spec, types).alias(f"{f.name}_{s}") for f in spec.features]
-    return df.select(*cols)
+    exprs = [_q(S.KEY), _q(S.SNAPSHOT), f"{fingerprint_sql(df.columns)} AS {_FP}"]
+    exprs += [f"{feature_sql(f, spec, types)} AS {_q(f.name + '_' + s)}" for f in spec.features]
+    return select_sql(df, exprs)
 
 
 def align_windows(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec) -> DataFrame:
@@ -96,25 +115,21 @@ def align_windows(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec) -> Data
     """
     stacked: DataFrame | None = None
     for w, df in cleaned.items():
-        part = df.withColumn(_WINDOW, F.lit(w))
+        part = df.withColumn(_WINDOW, F.lit(int(w)))
         stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
     assert stacked is not None, "no windows to align"
-    aggs: list[Column] = []
-    unique: list[Column] = []
+    aggs: list[str] = []
+    unique: list[str] = []
     for w in cleaned:
-        in_w = F.col(_WINDOW) == F.lit(w)
-        aggs.append(F.max(in_w.cast("int")).alias(f"_present_{w}"))
-        aggs.append(F.min(F.when(in_w, F.col(_FP))).alias(f"_fp_lo_{w}"))
-        aggs.append(F.max(F.when(in_w, F.col(_FP))).alias(f"_fp_hi_{w}"))
-        for c in spec.feature_names(w):
-            # Rows of other windows carry NULL here; identical repeats agree, so max is the value.
-            aggs.append(F.max(c).alias(c))
-        unique.append(F.coalesce(F.col(f"_fp_lo_{w}") == F.col(f"_fp_hi_{w}"), F.lit(True)))
-    grouped = stacked.groupBy(S.KEY, S.SNAPSHOT).agg(*aggs)
-    keep = unique[0]
-    for u in unique[1:]:
-        keep = keep & u
-    return grouped.where(keep)
+        in_w = f"{_WINDOW} = {int(w)}"
+        aggs.append(f"max(CAST({in_w} AS INT)) AS _present_{w}")
+        aggs.append(f"min(CASE WHEN {in_w} THEN {_FP} END) AS _fp_lo_{w}")
+        aggs.append(f"max(CASE WHEN {in_w} THEN {_FP} END) AS _fp_hi_{w}")
+        # Rows of other windows carry NULL here; identical repeats agree, so max is the value.
+        aggs += [f"max({_q(c)}) AS {_q(c)}" for c in spec.feature_names(w)]
+        unique.append(f"coalesce(_fp_lo_{w} = _fp_hi_{w}, true)")
+    return select_sql(stacked, [_q(S.KEY), _q(S.SNAPSHOT)] + aggs,
+                      f"GROUP BY {_q(S.KEY)}, {_q(S.SNAPSHOT)} HAVING {' AND '.join(unique)}")
 
 
 def calendar_columns(snapshot: Column, iso_weekday: bool = False) -> list[Column]:
@@ -135,22 +150,20 @@ def build_matrix(profiles: Mapping[int, DataFrame], spec: S.FeatureSpec) -> Data
     """
     cleaned = {w: clean_window(profiles[w], w, spec) for w in spec.windows}
     aligned = align_windows(cleaned, spec)
-    out: list[Column] = [F.col(S.KEY)]
-    if spec.window_keys:
-        out.append(F.col(S.SNAPSHOT))
-    out += calendar_columns(F.col(S.SNAPSHOT), spec.iso_weekday)
+    types = {f.name: f.dataType for f in aligned.schema.fields}
+    day = f"try_to_date({_q(S.SNAPSHOT)}, 'yyyyMMdd')"
+    weekday = f"weekday({day}) + 1" if spec.iso_weekday else f"dayofweek({day})"
+    out = [_q(S.KEY)] + ([_q(S.SNAPSHOT)] if spec.window_keys else [])
+    out += [f"month({day}) AS snapshot_month", f"dayofmonth({day}) AS snapshot_day_of_month",
+            f"{weekday} AS snapshot_day_of_week"]
     for w in spec.windows:
         s = S.suffix(w)
-        present = F.col(f"_present_{w}") == F.lit(1)
         if spec.window_keys:
-            out.append(F.when(present, F.col(S.KEY)).alias(f"{S.KEY}_{s}"))
-            out.append(F.when(present, F.col(S.SNAPSHOT)).alias(f"{S.SNAPSHOT}_{s}"))
+            out.append(f"CASE WHEN _present_{w} = 1 THEN {_q(S.KEY)} END AS {_q(S.KEY + '_' + s)}")
+            out.append(f"CASE WHEN _present_{w} = 1 THEN {_q(S.SNAPSHOT)} END AS {_q(S.SNAPSHOT + '_' + s)}")
         for c in spec.feature_names(w):
-            out.append(F.col(c))
-    matrix = aligned.select(*out)
-    if spec.fill_absent:
-        matrix = fill_all(matrix, spec.all_feature_names())
-    return matrix.select(*spec.output_columns())
+            out.append(f"{fill_sql(_q(c), types[c])} AS {_q(c)}" if spec.fill_absent else _q(c))
+    return select_sql(aligned, out)
 
 
 def fill_all(df: DataFrame, columns: Iterable[str] | None = None, value: int = 0) -> DataFrame:
@@ -162,14 +175,14 @@ def fill_all(df: DataFrame, columns: Iterable[str] | None = None, value: int = 0
     for name in df.columns:
         dt = types[name]
         if name in targets and isinstance(dt, numeric):
-            zero = F.lit(value).cast(dt)
-            col = F.col(name)
+            zero = f"CAST({int(value)} AS {dt.simpleString()})"
+            col = _q(name)
             if isinstance(dt, (T.DoubleType, T.FloatType)):
-                col = F.nanvl(col, zero)
-            exprs.append(F.coalesce(col, zero).alias(name))
+                col = f"nanvl({col}, {zero})"
+            exprs.append(f"coalesce({col}, {zero}) AS {_q(name)}")
         else:
-            exprs.append(F.col(name))
-    return df.select(*exprs)
+            exprs.append(_q(name))
+    return select_sql(df, exprs)
 
 
 def serving_matrix(profiles: Mapping[int, DataFrame], snapshot: str,

@@ -344,6 +344,8 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DAT
     assembled = VectorAssembler(inputCols=list(S.BEHAVIOUR_COLUMNS), outputCol="_fv").transform(rows)
     data = materialize(assembled, "kmeans_elbow")
     counts = {r["segment"]: r["count"] for r in data.groupBy("segment").count().collect()}
+    distinct = {r["segment"]: r["count"] for r in
+                data.select("segment", *S.BEHAVIOUR_COLUMNS).distinct().groupBy("segment").count().collect()}
     base = {seg: _one_centre_cost(data.where(F.col("segment") == seg)) for seg in counts}
 
     def run(task):
@@ -351,7 +353,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DAT
         part = data.where(F.col("segment") == seg)
         if k == 1:
             return seg, k, counts[seg], base[seg]
-        kk = min(k, counts[seg])
+        kk = min(k, distinct[seg])
         if kk < 2:
             return seg, k, counts[seg], 0.0
         cost, _ = _kmeans_best(part, kk, starts)
@@ -369,7 +371,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, snapshot: str = SERVING_
     rows = behaviour_rows(spark, data_dir, snapshot).where(F.col("segment") == F.lit(segment))
     data = materialize(VectorAssembler(inputCols=list(S.BEHAVIOUR_COLUMNS), outputCol="_fv").transform(rows),
                        "kmeans_segments")
-    n = data.count()
+    n = data.select(*S.BEHAVIOUR_COLUMNS).distinct().count()
     _, model = _kmeans_best(data, max(2, min(k, n)), starts)
     model.write().save(run_folder(spark, "models/kmeans_segments"))
     centres = model.clusterCenters()
