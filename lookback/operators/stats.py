@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookback import spec as S
+from lookback.functions.sql import quote, select_sql
 from lookback.functions.values import as_double_or_null
 
 
@@ -23,10 +24,17 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
+def _clean_sql(c: str, dtype: T.DataType) -> str:
+    x = f"CAST({quote(c)} AS DOUBLE)"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
+    return x
+
+
 def _clean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The listed columns as doubles with NaN turned into NULL (kept under their names)."""
     types = _types(df)
-    return df.select(*[as_double_or_null(c, types[c]).alias(c) for c in columns])
+    return select_sql(df, [f"{_clean_sql(c, types[c])} AS {quote(c)}" for c in columns])
 
 
 def _unpivot(row_df: DataFrame, columns: Sequence[str], stats: Sequence[str], types: dict[str, str],
@@ -37,7 +45,7 @@ def _unpivot(row_df: DataFrame, columns: Sequence[str], stats: Sequence[str], ty
         fields = ", ".join(f"CAST(`{st}__{i}` AS {types[st]})" for st in stats)
         parts.append(f"'{c}', {fields}")
     expr = f"stack({len(columns)}, {', '.join(parts)}) as ({name_col}, {', '.join(stats)})"
-    return row_df.select(F.expr(expr))
+    return select_sql(row_df, [expr])
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -61,12 +69,11 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     clean = _clean(df, columns)
     aggs = []
     for i, c in enumerate(columns):
-        x = F.col(c)
-        aggs += [F.count(x).alias(f"n__{i}"), F.min(x).alias(f"min__{i}"), F.max(x).alias(f"max__{i}"),
-                 F.avg(x).alias(f"mean__{i}"),
-                 F.when(F.count(x) >= 2, F.stddev_samp(x)).alias(f"stddev__{i}")]
+        x = quote(c)
+        aggs += [f"count({x}) AS n__{i}", f"min({x}) AS min__{i}", f"max({x}) AS max__{i}",
+                 f"avg({x}) AS mean__{i}", f"CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS stddev__{i}"]
     types = {"n": "bigint", "min": "double", "max": "double", "mean": "double", "stddev": "double"}
-    return _unpivot(clean.agg(*aggs), columns, ["n", "min", "max", "mean", "stddev"], types)
+    return _unpivot(select_sql(clean, aggs), columns, ["n", "min", "max", "mean", "stddev"], types)
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
@@ -79,26 +86,27 @@ def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
     """
     clean = _clean(df, columns)
     aggs = []
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     for i, c in enumerate(columns):
-        x = F.col(c)
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
-        aggs += [F.count(x).alias(f"count__{i}"), F.avg(x).alias(f"mean__{i}"),
-                 F.when(F.count(x) >= 2, F.stddev_samp(x)).alias(f"std__{i}"),
-                 F.min(x).alias(f"min__{i}"), q.alias(f"q__{i}"), F.max(x).alias(f"max__{i}")]
-    row = clean.agg(*aggs)
-    row = row.select(*[F.col(n) for n in row.columns if not n.startswith("q__")],
-                     *[F.col(f"q__{i}")[j].alias(f"{name}__{i}")
-                       for i in range(len(columns)) for j, name in enumerate(("q25", "q50", "q75"))])
+        x = quote(c)
+        q = (f"percentile({x}, array(0.25, 0.5, 0.75))" if exact
+             else f"percentile_approx({x}, array(0.25, 0.5, 0.75), {int(accuracy)})")
+        aggs += [f"count({x}) AS count__{i}", f"avg({x}) AS mean__{i}",
+                 f"CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS std__{i}",
+                 f"min({x}) AS min__{i}", f"{q} AS q__{i}", f"max({x}) AS max__{i}"]
+    row = select_sql(clean, aggs)
+    keep = [n for n in row.columns if not n.startswith("q__")]
+    split = [f"q__{i}[{j}] AS {name}__{i}" for i in range(len(columns))
+             for j, name in enumerate(("q25", "q50", "q75"))]
+    row = select_sql(row, keep + split)
     stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    types = {s: ("bigint" if s == "count" else "double") for s in stats}
+    types = {s_: ("bigint" if s_ == "count" else "double") for s_ in stats}
     return _unpivot(row, columns, stats, types)
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact median per column (mean of the two middle values for an even count)."""
     clean = _clean(df, columns)
-    row = clean.agg(*[F.median(F.col(c)).alias(f"median__{i}") for i, c in enumerate(columns)])
+    row = select_sql(clean, [f"median({quote(c)}) AS median__{i}" for i, c in enumerate(columns)])
     return _unpivot(row, columns, ["median"], {"median": "double"})
 
 

@@ -322,7 +322,7 @@ def _kmeans_best(data: DataFrame, k: int, starts: int, seed: int = 0, max_iter:
     """Best (lowest cost) of ``starts`` k-means fits."""
     best = None
     for s in range(starts):
-        m = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_fv").fit(data)
+        m = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_fv", solver="row").fit(data)
         cost = m.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, m)
