@@ -19,9 +19,14 @@ SCORE_DATE = "20260224"
 RUN_TIME = 1771920000  # 2026-02-24 08:00 UTC, in epoch seconds
 
 
-def day_predictions(scored: DataFrame, score_date: str) -> DataFrame:
-    """One prediction per member for a scoring day: the latest run, the greater stage on ties."""
+def day_predictions(scored: DataFrame, score_date: str, stated_only: bool = False) -> DataFrame:
+    """One prediction per member for a scoring day: the latest run, the greater stage on ties.
+
+    ``stated_only`` ignores rows without a stage before choosing.
+    """
     day = scored.where(F.col("score_date") == F.lit(score_date))
+    if stated_only:
+        day = day.where(F.col("stage").isNotNull())
     best = day.groupBy(S.KEY).agg(F.max(F.struct("scored_at", "stage")).alias("_b"))
     return best.select(S.KEY, F.col("_b.stage").alias("stage"))
 
@@ -52,7 +57,7 @@ def publish_stage_ttl(spark: SparkSession, data_dir: str, score_date: str = SCOR
     """
     root = run_folder(spark, "stores/stage")
     store.seed_store(spark, root, read_published_stage(spark, data_dir))
-    fresh = day_predictions(read_scored_stage(spark, data_dir), score_date).where(F.col("stage").isNotNull())
+    fresh = day_predictions(read_scored_stage(spark, data_dir), score_date, stated_only=True)
     store.publish_with_ttl(spark, root, fresh.select(S.KEY, F.col("stage").alias("value")), now, days)
     return store.read_store(spark, root, now)
 
