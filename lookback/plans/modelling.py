@@ -105,18 +105,18 @@ def classify_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(spark, data_dir, "boosted")
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 10,
-                        families: Sequence[str] = FAMILIES) -> DataFrame:
-    """Ten-fold accuracy of every family; training folds are rebalanced, test folds are not.
+def kfold_accuracy(rows: DataFrame, features: Sequence[str], families: Sequence[str], folds: int = 10,
+                   seed: int = 10, label: str = "label", labels: Sequence[str] = S.STAGES,
+                   threads: int = THREADS) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population deviation of per-fold accuracy for each family.
 
     Folds come from a hash of the member id, so a member's repeated rows never
-    sit on both sides of a fold.
+    sit on both sides of a fold; training folds are rebalanced, test folds
+    are scored as they are.  Folds without test rows are skipped.
     """
-    rows = label_variant_sets(spark, data_dir, [1]).drop("scheme")
-    rows = materialize(rows.withColumn("_fold", F.floor(F.lit(folds) * uniform(seed, S.KEY)).cast("int")),
-                       "folds")
-    present = sorted(r["_fold"] for r in rows.select("_fold").distinct().collect())
-    train_sets = {f: materialize(balance_classes(rows.where(F.col("_fold") != f), "label"), f"fold_{f}")
+    data = materialize(rows.withColumn("_fold", F.floor(F.lit(folds) * uniform(seed, S.KEY)).cast("int")), "folds")
+    present = sorted(r["_fold"] for r in data.select("_fold").distinct().collect())
+    train_sets = {f: materialize(balance_classes(data.where(F.col("_fold") != f), label), f"fold_{f}")
                   for f in present}
 
     def run(task):
@@ -124,20 +124,29 @@ def compare_classifiers(spark: SparkSession, data_dir: str, folds: int = 10, see
         train = train_sets[f]
         if train.limit(1).count() == 0:
             return family, f, None
-        model = fit(family, train, MODEL_FEATURES)
-        pred = model.predict(rows.where(F.col("_fold") == f), keep=["label"])
-        acc = pred.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+        model = fit(family, train, features, label=label, labels=labels)
+        pred = model.predict(data.where(F.col("_fold") == f), keep=[label])
+        acc = pred.agg(F.avg((F.col(label) == F.col("predicted")).cast("double"))).first()[0]
         return family, f, acc
 
-    results = parallel(run, [(fam, f) for fam in families for f in present])
-    out = []
-    for i, fam in enumerate(families):
+    results = parallel(run, [(fam, f) for fam in families for f in present], threads)
+    out = {}
+    for fam in families:
         accs = [a for (fm, _, a) in results if fm == fam and a is not None]
         mean = sum(accs) / len(accs) if accs else None
         std = math.sqrt(sum((a - mean) ** 2 for a in accs) / len(accs)) if accs else None
-        out.append((fam, mean, std, i))
-    df = spark.createDataFrame(out, "family string, mean_accuracy double, std_accuracy double, _pos int")
+        out[fam] = (mean, std)
+    return out
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 10,
+                        families: Sequence[str] = FAMILIES) -> DataFrame:
+    """Ten-fold accuracy of every family on the scheme-1 labelled rows; the best mean is marked."""
+    rows = label_variant_sets(spark, data_dir, [1]).drop("scheme")
+    scores = kfold_accuracy(rows, MODEL_FEATURES, families, folds, seed)
+    out = [(fam, scores[fam][0], scores[fam][1], i) for i, fam in enumerate(families)]
     best = max((r for r in out if r[1] is not None), key=lambda r: (r[1], -r[3]), default=None)
+    df = spark.createDataFrame(out, "family string, mean_accuracy double, std_accuracy double, _pos int")
     return df.select("family", "mean_accuracy", "std_accuracy",
                      (F.col("family") == F.lit(best[0] if best else "")).alias("best"))
 
