@@ -36,7 +36,7 @@ FAMILIES: tuple[str, ...] = ("logistic", "discriminant", "knn", "tree", "bayes",
 # Default settings per family.  Boosted trees use fewer, shallower rounds than the
 # largest searched setting (depth 15, 171 rounds, rate 0.396) to keep fits short.
 DEFAULTS: dict[str, dict] = {
-    "logistic": {"reg": "1/n", "max_iter": 200},
+    "logistic": {"reg": "1/n", "max_iter": 50},
     "discriminant": {},
     "knn": {"k": 5},
     "tree": {"max_depth": 10},
@@ -123,7 +123,7 @@ def _estimator(family: str, params: dict, n_rows: int, seed: int):
         reg_value = 1.0 / max(n_rows, 1) if reg == "1/n" else float(reg)
         return LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
                                   regParam=reg_value, elasticNetParam=0.0, standardization=False,
-                                  maxIter=int(params.get("max_iter", 200)))
+                                  maxIter=int(params.get("max_iter", 50)))
     if family == "tree":
         return DecisionTreeClassifier(featuresCol="_features", labelCol="_label",
                                       maxDepth=min(30, int(params.get("max_depth", 10))), seed=seed)
@@ -137,7 +137,7 @@ def _estimator(family: str, params: dict, n_rows: int, seed: int):
         gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=int(params.get("rounds", 20)),
                             maxDepth=min(30, int(params.get("max_depth", 5))),
                             stepSize=float(params.get("rate", 0.396)), seed=seed)
-        return OneVsRest(classifier=gbt, featuresCol="_features", labelCol="_label")
+        return OneVsRest(classifier=gbt, featuresCol="_features", labelCol="_label", parallelism=4)
     raise ValueError(f"unknown family {family!r}")
 
 

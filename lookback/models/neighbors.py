@@ -49,7 +49,7 @@ def build_index(refs: DataFrame, features: Sequence[str], max_clusters: int = 25
     else:
         assembled = VectorAssembler(inputCols=list(features), outputCol="_fv", handleInvalid="keep").transform(
             refs.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]))
-        model = KMeans(k=clusters, seed=seed, featuresCol="_fv", maxIter=20, solver="row").fit(assembled)
+        model = KMeans(k=clusters, seed=seed, featuresCol="_fv", maxIter=10, solver="row").fit(assembled)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
     return {"centres": centres, "features": list(features)}
 

@@ -34,7 +34,7 @@ from lookback.sources.export import write_csv
 SERVING_DATE = "20260221"
 MODEL_NAME = "stage_model_20260224"
 RUN_TIME = 1771920000
-THREADS = 4
+THREADS = 8
 
 
 def materialize(df: DataFrame, kind: str) -> DataFrame:
