@@ -23,7 +23,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, OneVsRest, RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,12 @@ DEFAULTS: dict[str, dict] = {
 }
 
 
+def feature_vector(features: Sequence[str]) -> F.Column:
+    """The features as one ML vector (missing values as 0), built from a single SQL expression."""
+    items = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0)" for c in features)
+    return array_to_vector(F.expr(f"array({items})"))
+
+
 def label_index(label: str, labels: Sequence[str]) -> F.Column:
     """Stage name -> 0-based index in the vocabulary, as a double (NULL when unknown)."""
     pos = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(label))
@@ -81,7 +88,7 @@ class StageModel:
                                               "_qid", "_rid", self.knn_index)
             voted = neighbors.knn_vote(nn, self.knn_refs, "_qid", "_rid", "label")
             return rows.join(voted, "_qid", "left").select(*carry, "predicted")
-        out = self.pipeline.transform(df.select(*carry, *self.features))
+        out = self.pipeline.transform(df.select(*carry, feature_vector(self.features).alias("_features")))
         return out.select(*carry, "predicted")
 
     def save(self, path: str) -> None:
@@ -157,9 +164,8 @@ def fit(family: str, train: DataFrame, features: Sequence[str], label: str = "la
         index = neighbors.build_index(refs, features)
         return StageModel(family, features, labels, params, knn_refs=refs, knn_index=index)
     n_rows = rows.count()
-    prepared = rows.select(*features, label_index(label, labels).alias("_label"))
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-    fitted = Pipeline(stages=[assembler, _estimator(family, params, n_rows, seed)]).fit(prepared)
+    prepared = rows.select(feature_vector(features).alias("_features"), label_index(label, labels).alias("_label"))
+    fitted = Pipeline(stages=[_estimator(family, params, n_rows, seed)]).fit(prepared)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     pipeline = PipelineModel(stages=[*fitted.stages, to_text])
     return StageModel(family, features, labels, params, pipeline=pipeline)
@@ -170,9 +176,29 @@ def describe_params(family: str, params: dict | None) -> str:
     return ", ".join(f"{k}={v}" for k, v in sorted(merged.items()))
 
 
+def metrics_from_counts(counts: dict[tuple[str, str], int], labels: Sequence[str] = S.STAGES) -> dict:
+    """Per-class precision, recall and F1, and macro F1, from (actual, predicted) counts.
+
+    Undefined precision or recall is None and gives that class F1 0.
+    """
+    out = {}
+    for lab in labels:
+        tp = counts.get((lab, lab), 0)
+        pred = sum(n for (a, p), n in counts.items() if p == lab and a in labels)
+        act = sum(n for (a, p), n in counts.items() if a == lab and p in labels)
+        precision = tp / pred if pred else None
+        recall = tp / act if act else None
+        f1 = 0.0 if not precision or not recall else 2 * precision * recall / (precision + recall)
+        out[lab] = {"tp": tp, "predicted": pred, "actual": act, "precision": precision, "recall": recall, "f1": f1}
+    macro = sum(v["f1"] for v in out.values()) / len(labels)
+    return {"classes": out, "macro_f1": macro}
+
+
+def pair_counts(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> dict:
+    """(actual, predicted) -> count, from one aggregate (sized by the number of classes squared)."""
+    return {(r[0], r[1]): r[2] for r in pairs.groupBy(actual, predicted).count().collect()}
+
+
 def macro_f1_of(pairs: DataFrame, labels: Sequence[str] = S.STAGES) -> float:
     """Macro F1 (plain mean of per-class F1; undefined precision or recall gives F1 0)."""
-    from lookback.operators.metrics import class_metrics, confusion_matrix
-    row = class_metrics(confusion_matrix(pairs, labels), labels).select("macro_f1").first()
-    value = row["macro_f1"] if row else None
-    return float(value) if value is not None and not math.isnan(value) else 0.0
+    return float(metrics_from_counts(pair_counts(pairs), labels)["macro_f1"])

@@ -57,7 +57,8 @@ def _sum_arrays(col: Column) -> Column:
 def fit_discriminant(df: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]) -> dict:
     """Class means, pooled covariance (pseudo-inverse when singular) and priors -> linear scores."""
     d = len(features)
-    data = df.select(F.array(*[F.col(c).cast("double") for c in features]).alias("_x"), F.col(label).alias("_y"))
+    items = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0)" for c in features)
+    data = df.select(F.expr(f"array({items})").alias("_x"), F.col(label).alias("_y"))
     schema = T.StructType([T.StructField("row", T.IntegerType()), T.StructField("vals", T.ArrayType(T.DoubleType()))])
     parts = data.mapInPandas(_gram_rows(d, list(classes)), schema)
     summed = parts.groupBy("row").agg(_sum_arrays(F.col("vals")).alias("vals")).collect()
@@ -85,12 +86,13 @@ def fit_discriminant(df: DataFrame, features: Sequence[str], label: str, classes
 
 
 def discriminant_scores(params: dict) -> list[Column]:
-    x = F.array(*[F.col(c).cast("double") for c in params["features"]])
+    """One linear score per class, each a single SQL expression over the feature columns."""
     out = []
     for w, b in zip(params["weights"], params["intercepts"]):
-        wl = F.array(*[F.lit(float(v)) for v in w])
-        dot = F.aggregate(F.zip_with(x, wl, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)
-        out.append(dot + F.lit(b if np.isfinite(b) else -1e300))
+        terms = " + ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0) * {float(v)!r}"
+                           for c, v in zip(params["features"], w) if v != 0.0) or "0.0"
+        bias = float(b) if np.isfinite(b) else -1e300
+        out.append(F.expr(f"({terms}) + {bias!r}"))
     return out
 
 

@@ -21,8 +21,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,8 @@ _INF = float("inf")
 
 
 def _vec(features: Sequence[str]) -> Column:
-    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+    items = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0)" for c in features)
+    return F.expr(f"array({items})")
 
 
 def _dist(a: Column, b: Column) -> Column:
@@ -47,23 +47,30 @@ def build_index(refs: DataFrame, features: Sequence[str], max_clusters: int = 25
         mean = data.select(F.posexplode("_v")).groupBy("pos").agg(F.avg("col").alias("m")).orderBy("pos").collect()
         centres = [[r["m"] for r in mean]] if mean else [[0.0] * len(features)]
     else:
-        assembled = VectorAssembler(inputCols=list(features), outputCol="_fv", handleInvalid="keep").transform(
-            refs.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]))
+        assembled = data.select(array_to_vector("_v").alias("_fv"))
         model = KMeans(k=clusters, seed=seed, featuresCol="_fv", maxIter=10, solver="row").fit(assembled)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
     return {"centres": centres, "features": list(features)}
 
 
-def _centre_distances(vec: Column, centres: list[list[float]]) -> Column:
-    lit_centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    return F.transform(lit_centres, lambda c: _dist(vec, c))
+def _constants(spark, **arrays) -> dict[str, Column]:
+    """Small arrays as scalar subqueries of a one-row frame (no per-value literals in the plan)."""
+    fields = ", ".join(f"{k} array<{'array<double>' if v and isinstance(v[0], list) else 'double'}>"
+                       for k, v in arrays.items())
+    row = spark.createDataFrame([tuple(arrays.values())], fields)
+    return {k: row.select(k).scalar() for k in arrays}
+
+
+def _centre_distances(vec: Column, centres: Column) -> Column:
+    return F.transform(centres, lambda c: _dist(vec, c))
 
 
 def assign(refs: DataFrame, index: dict, rid: str) -> DataFrame:
     """Reference rows with their vector, cluster and distance to the cluster centre."""
     v = _vec(index["features"])
     with_v = refs.select(F.col(rid).alias("_rid"), v.alias("_v"))
-    d = with_v.withColumn("_cd", _centre_distances(F.col("_v"), index["centres"]))
+    centres = _constants(refs.sparkSession, centres=[[float(x) for x in c] for c in index["centres"]])["centres"]
+    d = with_v.withColumn("_C", centres).withColumn("_cd", _centre_distances(F.col("_v"), F.col("_C"))).drop("_C")
     nearest = F.array_position(d["_cd"], F.array_min(d["_cd"])).cast("int") - F.lit(1)
     return d.select("_rid", "_v", nearest.alias("_cluster"), F.array_min("_cd").alias("_to_centre"))
 
@@ -80,18 +87,21 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, features: Sequence[s
     size = {r["_cluster"]: r["n"] for r in stats}
     radius = {r["_cluster"]: r["r"] for r in stats}
     nc = len(index["centres"])
-    sizes = F.array(*[F.lit(int(size.get(j, 0))) for j in range(nc)])
-    radii = F.array(*[F.lit(float(radius.get(j, 0.0) or 0.0)) for j in range(nc)])
-
-    q = queries.select(F.col(qid).alias("_qid"), _vec(features).alias("_q"))
-    q = q.withColumn("_cd", _centre_distances(F.col("_q"), index["centres"]))
+    consts = _constants(queries.sparkSession, centres=[[float(x) for x in c] for c in index["centres"]],
+                        sizes=[float(size.get(j, 0)) for j in range(nc)],
+                        radii=[float(radius.get(j, 0.0) or 0.0) for j in range(nc)])
+    sizes, radii = F.col("_S"), F.col("_R")
+
+    q = queries.select(F.col(qid).alias("_qid"), _vec(features).alias("_q"), consts["centres"].alias("_C"),
+                       consts["sizes"].alias("_S"), consts["radii"].alias("_R"))
+    q = q.withColumn("_cd", _centre_distances(F.col("_q"), F.col("_C")))
     order = F.array_sort(F.transform(F.col("_cd"), lambda d, j: F.struct(d.alias("d"), j.alias("j"))))
     # Round 1: nearest clusters until they hold at least k rows.
     first = F.aggregate(
         order, F.struct(F.array().cast("array<int>").alias("js"), F.lit(0).cast("long").alias("n")),
         lambda acc, c: F.when(acc["n"] >= F.lit(k), acc).otherwise(
             F.struct(F.concat(acc["js"], F.array(c["j"])).alias("js"),
-                     (acc["n"] + F.element_at(sizes, c["j"] + 1)).alias("n"))))
+                     (acc["n"] + F.element_at(sizes, c["j"] + 1).cast("long")).alias("n"))))
     q = q.withColumn("_first", first["js"])
     r1 = q.select("_qid", "_q", F.explode("_first").alias("_cluster"))
     cand1 = r1.join(members, "_cluster").select("_qid", "_rid", _dist(F.col("_q"), F.col("_v")).alias("_d"))

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.functions.random import uniform
-from lookback.models.classifiers import FAMILIES, StageModel, describe_params, fit, macro_f1_of
+from lookback.models.classifiers import (
+    FAMILIES, StageModel, describe_params, fit, macro_f1_of, metrics_from_counts, pair_counts,
+)
 from lookback.operators.features import fill_all
 from lookback.operators.filters import mask_windows
-from lookback.operators.metrics import class_metrics, confusion_matrix
 from lookback.operators.sampling import balance_classes
 from lookback.plans.matrices import MODEL_FEATURES, label_variant_sets, split_rows, training_feature_snapshot
 from lookback.session import path_exists, run_folder, workspace_path
@@ -264,10 +265,10 @@ def daily_score_publish(spark: SparkSession, data_dir: str, snapshot: str = SERV
 
 
 def _metrics_row(pred: DataFrame) -> tuple[float, float, float, float]:
-    m = class_metrics(confusion_matrix(pred)).collect()
-    prec = [r["precision"] or 0.0 for r in m]
-    rec = [r["recall"] or 0.0 for r in m]
-    return min(prec), min(rec), float(m[0]["macro_f1"]), 0.0
+    m = metrics_from_counts(pair_counts(pred))
+    prec = [v["precision"] or 0.0 for v in m["classes"].values()]
+    rec = [v["recall"] or 0.0 for v in m["classes"].values()]
+    return min(prec), min(rec), float(m["macro_f1"]), 0.0
 
 
 def compare_labelings(spark: SparkSession, data_dir: str, family: str = "boosted") -> DataFrame:
@@ -295,8 +296,10 @@ def history_ablation(spark: SparkSession, data_dir: str, family: str = "boosted"
     for k in range(1, len(S.WINDOWS) + 1):
         masked = mask_windows(test, S.TRAINING_SPEC, S.WINDOWS[k:])
         pred = model.predict(masked, keep=["label"]).select(F.col("label").alias("actual"), "predicted")
-        acc = pred.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).first()[0]
-        out.append((k, ",".join(S.suffix(w) for w in S.WINDOWS[:k]), acc, macro_f1_of(pred)))
+        counts = pair_counts(pred)
+        total = sum(counts.values())
+        acc = sum(n for (a, p), n in counts.items() if a == p) / total if total else None
+        out.append((k, ",".join(S.suffix(w) for w in S.WINDOWS[:k]), acc, float(metrics_from_counts(counts)["macro_f1"])))
     return spark.createDataFrame(out, "scenario int, visible string, accuracy double, macro_f1 double")
 
 
@@ -304,7 +307,7 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
     """Boosted trees on all labelled rows; features ranked by mean share of impurity gain."""
     rows = materialize(label_variant_sets(spark, data_dir, [1]).drop("scheme"), "importance")
     model = fit("boosted", rows, MODEL_FEATURES)
-    ovr = model.pipeline.stages[1]
+    ovr = model.pipeline.stages[0]
     per_class = [m.featureImportances.toArray() for m in ovr.models]
     feats = list(MODEL_FEATURES)
     avg = [sum(v[i] for v in per_class) / len(per_class) for i in range(len(feats))]
