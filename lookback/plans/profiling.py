@@ -133,7 +133,7 @@ def segment_correlation(spark: SparkSession, data_dir: str, snapshot: str = SEGM
     return out
 
 
-def register_profile_partitions(spark: SparkSession, data_dir: str, database: str = "lookback_profiles") -> DataFrame:
+def register_profile_partitions(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Registers the window tables as date-partitioned tables and lists the partitions found."""
     return register_partitioned_tables(spark, read_profiles(spark, data_dir), database)
 

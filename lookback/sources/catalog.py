@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,14 +61,23 @@ def partitions(spark: SparkSession, database: str, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in rows]
 
 
+def source_tag(frames) -> str:
+    """A short digest of the files behind some DataFrames (to keep namespaces of different inputs apart)."""
+    files = sorted(f for df in frames for f in df.inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:10]
+
+
 def register_partitioned_tables(spark: SparkSession, profiles: Mapping[int, DataFrame],
-                                database: str = "lookback_profiles") -> DataFrame:
+                                database: str | None = None) -> DataFrame:
     """Registers each window table as a date-partitioned table and lists its partitions.
 
     Output: table_name, window_days, snapshot_date (text) and row_count per
     registered partition.  Row counts come from one grouped scan of each
-    registered table, reading only the partition column.
+    registered table, reading only the partition column.  Without a
+    ``database`` the namespace is named after the input files, so the same
+    inputs always land in the same tables and other inputs never mix in.
     """
+    database = database or f"lookback_profiles_{source_tag(profiles.values())}"
     create_database(spark, database)
     out = None
     for w, df in profiles.items():
