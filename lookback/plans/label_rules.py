@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.functions.random import uniform
-from lookback.functions.sql import select_sql
 from lookback.operators.features import fill_all
 from lookback.operators.filters import max_scale
 from lookback.operators.rules import stage_by_majority, stage_by_threshold
@@ -52,16 +51,62 @@ def rule_label(rule: dict) -> F.Column:
     return stage_by_majority(votes, uniform(4, S.KEY), (0.3, 0.7))
 
 
-def labelled_by_rules(rows: DataFrame, rules: list[dict]) -> DataFrame:
-    scaled = max_scale(max_scale(rows, SAVED, "_s"), LEADS, "_l")
-    return scaled.select("*", *[rule_label(r).alias(f"_rule_{r['id']}") for r in rules])
+def scaled_signals(rows: DataFrame) -> DataFrame:
+    return max_scale(max_scale(rows, SAVED, "_s"), LEADS, "_l")
 
 
-def rule_class_counts(labelled: DataFrame, rules: list[dict]) -> dict[int, list[int]]:
-    """Rows per stage for every rule, from one aggregate."""
-    aggs = [f"count_if(_rule_{r['id']} = {k}) AS c_{r['id']}_{k}" for r in rules for k in range(4)]
-    row = select_sql(labelled, aggs).first()
-    return {r["id"]: [int(row[f"c_{r['id']}_{k}"]) for k in range(4)] for r in rules}
+def signal_histogram(scaled: DataFrame, cuts: Sequence[float] = CUTS) -> list:
+    """Rows per (saved bin, lead bin, score bin, 3-vote draw, 2-vote draw).
+
+    A bin is the number of cuts at or below the value (NULL when missing), so
+    every rule's votes follow from the bins; the histogram has at most
+    6 x 6 x 6 x 3 x 2 rows, whatever the number of input rows.
+    """
+    def bin_of(c: F.Column) -> F.Column:
+        return stage_by_threshold(c, cuts)
+
+    u3, u4 = uniform(3, S.KEY), uniform(4, S.KEY)
+    grouped = scaled.select(
+        bin_of(F.col("_s")).alias("bs"), bin_of(F.col("_l")).alias("bl"), bin_of(F.col(S.SCORE)).alias("bc"),
+        F.when(u3 < 0.33, 0).when(u3 < 0.66, 1).otherwise(2).alias("d3"),
+        F.when(u4 < 0.3, 0).otherwise(1).alias("d2"),
+    ).groupBy("bs", "bl", "bc", "d3", "d2").count()
+    return grouped.collect()
+
+
+def _vote(bin_value, pair, cuts):
+    if bin_value is None:
+        return None
+    return sum(1 for t in pair if bin_value >= cuts.index(t) + 1)
+
+
+def _majority(votes, draw):
+    if any(v is None for v in votes):
+        return None
+    for i, v in enumerate(votes):
+        if 1 + sum(1 for j, o in enumerate(votes) if j != i and o == v) > len(votes) / 2:
+            return v
+    return votes[draw]
+
+
+def rule_class_counts(histogram: list, rules: list[dict], cuts: Sequence[float] = CUTS) -> dict[int, list[int]]:
+    """Rows per stage for every rule, computed exactly from the signal histogram."""
+    cuts = list(cuts)
+    out = {r["id"]: [0, 0, 0, 0] for r in rules}
+    for h in histogram:
+        for r in rules:
+            if r["grid"].startswith("score"):
+                stage = _vote(h["bc"], r["cuts"][0], cuts)
+            elif r["grid"] == "vote_3":
+                votes = [_vote(h["bs"], r["cuts"][0], cuts), _vote(h["bl"], r["cuts"][1], cuts),
+                         _vote(h["bc"], r["cuts"][2], cuts)]
+                stage = _majority(votes, h["d3"])
+            else:
+                votes = [_vote(h["bs"], r["cuts"][0], cuts), _vote(h["bl"], r["cuts"][1], cuts)]
+                stage = _majority(votes, h["d2"])
+            if stage is not None:
+                out[r["id"]][stage] += h["count"]
+    return out
 
 
 def rank_label_rules(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE, max_rules: int = 2,
@@ -73,9 +118,8 @@ def rank_label_rules(spark: SparkSession, data_dir: str, snapshot: str = STUDY_D
     rank (1 = most learnable).
     """
     rules = rule_grids()
-    rows = study_data(spark, data_dir, snapshot)
-    labelled = labelled_by_rules(rows, rules)
-    counts = rule_class_counts(labelled, rules)
+    scaled = scaled_signals(study_data(spark, data_dir, snapshot))
+    counts = rule_class_counts(signal_histogram(scaled), rules)
     results = []
     evaluated = 0
     for r in rules:
@@ -87,7 +131,7 @@ def rank_label_rules(spark: SparkSession, data_dir: str, snapshot: str = STUDY_D
             else:
                 evaluated += 1
                 feats = [f for f in STUDY_FEATURES if f not in r["inputs"]]
-                data = labelled.select(S.KEY, *feats, F.col(f"_rule_{r['id']}").cast("string").alias("label"))
+                data = scaled.select(S.KEY, *feats, rule_label(r).cast("string").alias("label"))
                 data = fill_all(data.where(F.col("label").isNotNull()), feats)
                 labels = [str(k) for k in range(r["classes"])]
                 scores = kfold_accuracy(data, feats, families, folds, label="label", labels=labels)

@@ -36,6 +36,7 @@ SERVING_DATE = "20260221"
 MODEL_NAME = "stage_model_20260224"
 RUN_TIME = 1771920000
 THREADS = 8
+MODEL_FORMAT = 2  # layout of stored models; bump when it changes
 
 
 def materialize(df: DataFrame, kind: str) -> DataFrame:
@@ -49,7 +50,7 @@ def materialize(df: DataFrame, kind: str) -> DataFrame:
 def models_root(spark: SparkSession, data_dir: str) -> str:
     """Stored models of one input folder (models trained on other data never mix)."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return workspace_path(spark, "models", tag)
+    return workspace_path(spark, "models", f"v{MODEL_FORMAT}", tag)
 
 
 def parallel(fn: Callable, items: Sequence, threads: int = THREADS) -> list:

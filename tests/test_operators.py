@@ -247,3 +247,19 @@ def test_discriminant_matches_numpy(spark):
     w = np.linalg.solve(pooled, means[0])
     assert np.allclose(p["weights"][0], w, rtol=1e-6)
     assert math.isclose(p["intercepts"][0], -0.5 * means[0] @ w + math.log(0.5), rel_tol=1e-6)
+
+
+def test_rule_counts_from_histogram_match_direct_labels(spark):
+    from lookback.plans.label_rules import rule_class_counts, rule_grids, rule_label, scaled_signals, signal_histogram
+    rng = np.random.default_rng(11)
+    # Made-up study rows: saved listings, leads and a score, some missing.
+    rows = [(f"m{i}", int(rng.integers(0, 6)) if i % 7 else None, int(rng.integers(0, 4)),
+             float(rng.random()) if i % 5 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, f"member_id string, total_saved_listings bigint, "
+                                     f"total_leads_submitted bigint, {S.SCORE} double")
+    scaled = scaled_signals(df)
+    rules = rule_grids()
+    counts = rule_class_counts(signal_histogram(scaled), rules)
+    for r in rules[:10] + rules[100:110] + rules[-10:]:
+        direct = {row[0]: row[1] for row in scaled.groupBy(rule_label(r).alias("st")).count().collect()}
+        assert counts[r["id"]] == [direct.get(k, 0) for k in range(4)], r
