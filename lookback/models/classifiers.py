@@ -132,16 +132,17 @@ def _estimator(family: str, params: dict, n_rows: int, seed: int):
                                   regParam=reg_value, elasticNetParam=0.0, standardization=False,
                                   maxIter=int(params.get("max_iter", 50)))
     if family == "tree":
-        return DecisionTreeClassifier(featuresCol="_features", labelCol="_label",
+        return DecisionTreeClassifier(featuresCol="_features", labelCol="_label", maxMemoryInMB=64,
                                       maxDepth=min(30, int(params.get("max_depth", 10))), seed=seed)
     if family == "bayes":
         return NaiveBayes(featuresCol="_features", labelCol="_label", modelType="gaussian")
     if family == "forest":
-        return RandomForestClassifier(featuresCol="_features", labelCol="_label",
+        return RandomForestClassifier(featuresCol="_features", labelCol="_label", maxMemoryInMB=64,
                                       numTrees=int(params.get("trees", 50)),
                                       maxDepth=min(30, int(params.get("max_depth", 10))), seed=seed)
     if family == "boosted":
         gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=int(params.get("rounds", 20)),
+                            maxMemoryInMB=64,
                             maxDepth=min(30, int(params.get("max_depth", 5))),
                             stepSize=float(params.get("rate", 0.396)), seed=seed)
         return OneVsRest(classifier=gbt, featuresCol="_features", labelCol="_label", parallelism=4)

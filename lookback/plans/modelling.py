@@ -53,8 +53,26 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
     return workspace_path(spark, "models", f"v{MODEL_FORMAT}", tag)
 
 
+def _memory_gb(text: str) -> float:
+    units = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text and text[-1] in units else float(text or 1) / (1 << 30)
+
+
+def fit_threads(spark: SparkSession, wanted: int = THREADS) -> int:
+    """Concurrent fits: as asked on a cluster; in local mode about one per GB of driver heap,
+    since the tasks of every fit share that heap."""
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return wanted
+    heap = _memory_gb(sc.getConf().get("spark.driver.memory", "1g"))
+    return max(1, min(wanted, int(heap)))
+
+
 def parallel(fn: Callable, items: Sequence, threads: int = THREADS) -> list:
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(items) or 1))) as pool:
+    spark = SparkSession.getActiveSession()
+    workers = fit_threads(spark, threads) if spark is not None else threads
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items) or 1))) as pool:
         return list(pool.map(fn, items))
 
 
