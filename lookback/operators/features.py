@@ -51,6 +51,17 @@ def row_fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(fingerprint_sql(columns))
 
 
+def distinct_projection(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Whole-row de-duplication that keeps only ``columns``.
+
+    Rows are compared through their fingerprint, so the shuffle carries the
+    kept columns and a 64-bit hash instead of every column of the row.
+    """
+    cols = list(columns)
+    return df.select(*[F.col(c) for c in cols], row_fingerprint(df.columns).alias(_FP)) \
+             .dropDuplicates([_FP]).drop(_FP)
+
+
 def fill_sql(expr: str, dtype: T.DataType) -> str:
     """Missing (NULL, or NaN for doubles) becomes 0 of the column's type."""
     zero = f"CAST(0 AS {dtype.simpleString()})"

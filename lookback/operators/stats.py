@@ -310,7 +310,11 @@ def class_distribution(df: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
 
 def member_means(df: DataFrame, metrics: Sequence[str], key: str = S.KEY, dedupe: bool = True) -> DataFrame:
     """Per member: distinct snapshots and the mean of each metric's present values."""
-    src = df.dropDuplicates() if dedupe else df
+    if dedupe:
+        from lookback.operators.features import distinct_projection
+        src = distinct_projection(df, [key, S.SNAPSHOT, *metrics])
+    else:
+        src = df
     types = _types(src)
     return src.groupBy(key).agg(
         F.countDistinct(S.SNAPSHOT).alias("snapshots"),

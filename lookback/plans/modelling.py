@@ -339,7 +339,9 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
 
 def behaviour_rows(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE) -> DataFrame:
     """30-day rows of the snapshot, exact repeats once, behaviour columns with NULL and NaN as 0."""
-    df = read_profile(spark, data_dir, 30).where(F.col(S.SNAPSHOT) == F.lit(snapshot)).dropDuplicates()
+    from lookback.operators.features import distinct_projection
+    df = distinct_projection(read_profile(spark, data_dir, 30).where(F.col(S.SNAPSHOT) == F.lit(snapshot)),
+                             [S.KEY, "ldp_dominant_segment", *S.BEHAVIOUR_COLUMNS])
     types = {f.name: f.dataType for f in df.schema.fields}
     feats = []
     for c in S.BEHAVIOUR_COLUMNS:

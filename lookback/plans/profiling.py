@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.functions.random import uniform
+from lookback.operators.features import distinct_projection
 from lookback.operators.filters import date_range_filter, require_non_null as drop_rows_with_nulls
 from lookback.operators.joins import pair_windows
 from lookback.operators.quality import partition_row_counts as row_counts_by_partition, repeated_keys
@@ -99,8 +100,9 @@ def common_window_members(spark: SparkSession, data_dir: str, window_a: int = 7,
 
 def _distinct_unambiguous(df: DataFrame) -> DataFrame:
     """Exact repeats once; members with two different rows on a date left out."""
+    from lookback.operators.features import distinct_projection
     from lookback.operators.quality import key_row_counts
-    uniq = df.dropDuplicates()
+    uniq = distinct_projection(df, [S.KEY, S.SNAPSHOT, *S.BEHAVIOUR_COLUMNS])
     bad = key_row_counts(df).where(F.col("distinct_rows") >= 2).select(S.KEY, S.SNAPSHOT)
     return uniq.join(bad, [S.KEY, S.SNAPSHOT], "left_anti")
 
@@ -125,9 +127,10 @@ def segment_correlation(spark: SparkSession, data_dir: str, snapshot: str = SEGM
     cols = list(S.BEHAVIOUR_COLUMNS)
     out = None
     for w in S.WINDOWS:
-        df = read_profile(spark, data_dir, w).where(F.col(S.SNAPSHOT) == F.lit(snapshot)).dropDuplicates()
+        df = read_profile(spark, data_dir, w).where(F.col(S.SNAPSHOT) == F.lit(snapshot))
         df = df.where(F.col("ldp_dominant_segment").isin(list(S.SEGMENTS)))
-        df = df.select(F.col("ldp_dominant_segment").alias("segment"), *cols)
+        df = distinct_projection(df, ["ldp_dominant_segment", *cols]).withColumnRenamed(
+            "ldp_dominant_segment", "segment")
         part = correlation_matrix(df, cols, groups=["segment"]).select(F.lit(w).alias("window_days"), "*")
         out = part if out is None else out.unionByName(part)
     return out
