@@ -21,7 +21,7 @@ from lookback.operators.quality import diff_cells, matrix_by_sql, validate_featu
 from lookback.operators.sampling import balance_classes, train_test_split
 from lookback.operators.setops import required_snapshots
 from lookback.operators.stats import class_distribution, column_medians, equal_width_histogram
-from lookback.session import run_folder
+from lookback.session import materialize, run_folder
 from lookback.sources import read_profiles, read_survey_export
 from lookback.sources.export import write_csv, write_parquet
 
@@ -51,7 +51,7 @@ def serving_features(spark: SparkSession, data_dir: str, snapshot: str = SERVING
 def serving_feature_export(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE) -> DataFrame:
     """Builds the day's serving matrix and exports it as headerless CSV under ``yyyy/MM/dd``.
 
-    Column order is the scoring contract, so the CSV is positional.  The write
+    Scoring reads the CSV by position, so column order matters.  The write
     is parallel (one file per task); the returned frame is the export read
     back with the declared schema.
     """
@@ -120,7 +120,7 @@ def split_rows(spark: SparkSession, data_dir: str, scheme: int = 1, train_fracti
 def train_test_export(spark: SparkSession, data_dir: str, scheme: int = 1, train_fraction: float = 0.7,
                       seed: int = 7) -> DataFrame:
     """Splits by member and exports train (header, no key), test (key and label) and unlabelled test (key)."""
-    rows = split_rows(spark, data_dir, scheme, train_fraction, seed)
+    rows = materialize(split_rows(spark, data_dir, scheme, train_fraction, seed), f"split_scheme_{scheme}")
     root = run_folder(spark, f"exports/train_test/scheme_{scheme}")
     features = list(MODEL_FEATURES)
     train = rows.where(F.col("split") == "train")

@@ -28,7 +28,7 @@ from lookback.operators.features import fill_all
 from lookback.operators.filters import mask_windows
 from lookback.operators.sampling import balance_classes
 from lookback.plans.matrices import MODEL_FEATURES, label_variant_sets, split_rows, training_feature_snapshot
-from lookback.session import path_exists, run_folder, workspace_path
+from lookback.session import materialize, path_exists, run_folder, workspace_path
 from lookback.sources import read_profile, read_published_stage, store
 from lookback.sources.export import write_csv
 
@@ -39,14 +39,6 @@ THREADS = 8
 MODEL_FORMAT = 2  # layout of stored models; bump when it changes
 
 
-def materialize(df: DataFrame, kind: str) -> DataFrame:
-    """Writes ``df`` to a new workspace folder and reads it back (a lineage cut that survives executor loss)."""
-    spark = df.sparkSession
-    folder = run_folder(spark, f"work/{kind}")
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def models_root(spark: SparkSession, data_dir: str) -> str:
     """Stored models of one input folder (models trained on other data never mix)."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
@@ -69,9 +61,10 @@ def fit_threads(spark: SparkSession, wanted: int = THREADS) -> int:
     return max(1, min(wanted, int(heap)))
 
 
-def parallel(fn: Callable, items: Sequence, threads: int = THREADS) -> list:
+def parallel(fn: Callable, items: Sequence, threads: int = THREADS, light: bool = False) -> list:
+    """Runs independent Spark jobs from a thread pool; ``light`` jobs ignore the heap-based cap."""
     spark = SparkSession.getActiveSession()
-    workers = fit_threads(spark, threads) if spark is not None else threads
+    workers = threads if light or spark is None else fit_threads(spark, threads)
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items) or 1))) as pool:
         return list(pool.map(fn, items))
 
@@ -393,7 +386,7 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DAT
         return seg, k, counts[seg], float(min(cost, base[seg]))
 
     tasks = [(seg, k) for seg in sorted(counts) for k in range(1, max_k + 1)]
-    out = parallel(run, tasks, threads=8)
+    out = parallel(run, tasks, threads=8, light=True)
     rows_out = [(s, k, n, c, (c / base[s]) if base[s] > 0 else None) for s, k, n, c in out]
     return spark.createDataFrame(rows_out, "segment string, k int, rows bigint, cost double, relative_cost double")
 

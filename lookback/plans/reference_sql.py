@@ -3,8 +3,8 @@
 Each constant computes the same result as the job of the same name, over the
 input tables registered as views under their own names.  They are written
 for a single-machine SQL engine (plain GROUP BY, UNPIVOT, self-joins) and
-share no code with the Spark jobs beyond the column lists of the data
-contract, so a wrong Spark plan and a wrong restatement are unlikely to
+share no code with the Spark jobs beyond the column lists in
+``lookback.spec``, so a wrong Spark plan and a wrong restatement are unlikely to
 agree.
 """
 

@@ -65,6 +65,18 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     return workspace_path(spark, kind, uuid.uuid4().hex[:12])
 
 
+def materialize(df: DataFrame, kind: str) -> DataFrame:
+    """Writes ``df`` to a new workspace folder and reads it back.
+
+    A lineage cut that survives executor loss (the data sits in shared
+    storage), for inputs that several later jobs read.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, f"work/{kind}")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and start a new lineage.
 

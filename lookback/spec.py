@@ -1,7 +1,7 @@
 """Schemas, column roles and feature presets.
 
-Column lists here are the data contract of the upstream profile tables and
-of the two matrices built from them (the 159-column serving matrix and the
+Column lists here describe the upstream profile tables and the two
+matrices built from them (the 159-column serving matrix and the
 240-column training matrix).  Operators take a :class:`FeatureSpec` instead
 of reading module constants, so other windows or feature lists plug in.
 """
