@@ -117,7 +117,10 @@ class Tagger:
         draw = np.random.default_rng(5).normal
         shapes = {"in0": (SYMBOLS, 4 * HIDDEN), "in1": (SYMBOLS, 4 * HIDDEN), "rec0": (HIDDEN, 4 * HIDDEN),
                   "rec1": (HIDDEN, 4 * HIDDEN), "out": (2 * HIDDEN, TAGS), "bias": (TAGS,), "next": (TAGS, TAGS)}
-        return cls({name: draw(0, 0.1 if name[0] in "bn" else 0.2, shape).astype(np.float32) for name, shape in shapes.items()})
+        weights = {name: draw(0, 0.1 if name[0] in "bn" else 0.2, shape).astype(np.float32) for name, shape in shapes.items()}
+        for name in ("in0", "in1"):
+            weights[name][:, HIDDEN:2 * HIDDEN] += 1  # cells start out keeping what they hold
+        return cls(weights)
 
     def read(self, codes: np.ndarray, way: int, kept: list | None = None) -> np.ndarray:
         """States (time x row x hidden) of one direction; ``kept`` gets what training needs."""
@@ -189,12 +192,15 @@ class Tagger:
                 from_state, from_cell = gates @ recurrent.T, cell * keep
         return grads
 
-    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int, rows: int = 48, rate: float = 0.02) -> None:
+    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int, rows: int = 48, rate: float = 0.01) -> None:
         """Adam steps on random rows."""
         random, moments = np.random.default_rng(3), {n: np.zeros((2, *w.shape), np.float32) for n, w in self.weights.items()}
         for step in range(1, steps + 1):
             chosen = random.integers(0, len(codes), rows)
-            for name, grad in self.gradients(codes[chosen], tags[chosen]).items():
+            grads = self.gradients(codes[chosen], tags[chosen])
+            size = max(1.0, np.sqrt(sum((grad**2).sum() for grad in grads.values())) / 5)
+            for name, grad in grads.items():
+                grad /= size
                 mean, square = moments[name]
                 mean += 0.1 * (grad - mean)
                 square += 0.01 * (grad**2 - square)
@@ -219,15 +225,15 @@ def labelled_windows(text: str) -> Iterator[tuple[bytes, bytes]]:
         else:
             spans.append((start - moved, kind, end - moved))
     text = "".join(parts) + text[at:]
-    codes = np.concatenate([coded(text), np.zeros(WIDTH, np.uint8)])
+    codes = np.concatenate([np.zeros(STRIDE, np.uint8), coded(text), np.zeros(WIDTH, np.uint8)])
     tags = np.zeros(len(codes), np.uint8)
     for start, kind, end in spans:
-        tags[start:end] = 2 * kind + 2
-        tags[start] = 2 * kind + 1
+        tags[STRIDE + start:STRIDE + end] = 2 * kind + 2
+        tags[STRIDE + start] = 2 * kind + 1
     done = -1
     for found in SIGN.finditer(text):
         if found.start() >= done:
-            begin = max(0, found.start() - (7 * found.start() + len(text)) % (WIDTH // 2))
+            begin = max(0, STRIDE + found.start() - (7 * found.start() + len(text)) % (WIDTH - 8))
             yield codes[begin:begin + WIDTH].tobytes(), tags[begin:begin + WIDTH].tobytes()
             done = found.start() + WIDTH // 2
 

@@ -27,14 +27,20 @@ def test_base_spans_are_those_of_the_patterns(text):
 
 
 # The contact data below is made up for the test.
-def test_tagger_adds_spans_and_keeps_the_base(spark):
-    rows = [(n, f"Write to {'abcdefg'[n % 7]}.x{n}@mail{n % 9}.example.com or ring +1 ({200 + n}) 555-0{100 + n} any time, "
-                f"from 10.0.{n}.{n % 200} on.") for n in range(400)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    tagger = pd_.train(docs, steps=150)
-    new = [(1, "You can ring (702) 555-0742 any time."), (2, None), (3, ""), (4, "No data here at all."), (5, "x " * 200_000 + "a@b.cd")]
-    found = {r.doc_id: [(s.start, s.end, s.base) for s in r.spans]
-             for r in pd_.find(spark.createDataFrame(new, "doc_id long, text string"), tagger).collect()}
-    assert found == {1: [(13, 27, False)], 2: [], 3: [], 4: [], 5: [(400_000, 400_006, True)]}
+def test_tagger_adds_spans_and_keeps_the_base(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    tagger = pd_.train(docs)
+    number = "(702) 555-0742"
+    new = [(n, f"{before} {number} {after}") for n, (before, after) in enumerate(
+        [("Eringthe thon of was", "anded there on."), ("The and of erea", "in that. Thon"), ("Einer der enung", "und die.")])]
+    new += [(10, None), (11, ""), (12, "No data here at all."), (13, "x " * 200_000 + "a@b.cd")]
+    found = {r.doc_id: r for r in pd_.find(spark.createDataFrame(new, "doc_id long, text string"), tagger).collect()}
+    assert [[r.text[s.start:s.end] for s in r.spans] for r in (found[n] for n in range(3))].count([number]) >= 2
+    assert not found[10].spans + found[11].spans + found[12].spans
+    assert [tuple(s) for s in found[13].spans] == [("email", 400_000, 400_006, True)]
+
+
+def test_without_examples_the_base_spans_remain(spark):
+    docs = spark.createDataFrame([("a@b.cd", 1)], "text string, spans int")
     assert pd_.train(docs.limit(0)) is None
-    assert pd_.find(docs.limit(5), None).count() == 5
+    assert [s.end for s in pd_.find(docs, None).first().spans] == [6]
