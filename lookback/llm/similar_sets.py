@@ -84,36 +84,46 @@ def read_sets(docs: DataFrame, length: int, percent: int, repeated: Bitmap, freq
         [docs.schema["id"]], "n long, set_key binary, entries array<long>, shingles array<long>"))
 
 
+def unresolved(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The index entries (``entry``, ``node``) that still hold more than one component, with each node's."""
+    if labels is not None:
+        members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    else:
+        members = members.withColumn("component", F.col("node"))
+    mixed = members.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return cut_lineage(members.join(mixed, "entry", "left_semi"))
+
+
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``) that have a link."""
-    index = sets.select("node", F.explode(F.array_distinct("entries")).alias("entry"))
-    active = cut_lineage(index.join(index.groupBy("entry").count().where("count > 1"), "entry", "left_semi"))
-    labels = sets.select("node", F.col("node").alias("component"))
-    members = active.withColumn("component", F.col("node"))
+    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``) that have a link.
+
+    A first round over a few entries of each set joins most of a large group, so that the whole index then
+    has little left to settle.  Each further round compares more members of a bucket with the others.
+    """
     one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    pivots, links = 1, None
-    while not members.isEmpty():
-        rank = F.xxhash64("node")
-        chosen = (members.groupBy("entry", F.pmod(rank, F.lit(pivots)).alias("part"))
-                  .agg(F.min(F.struct(rank.alias("rank"), "node", "component")).alias("pivot"))
-                  .select("entry", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("pivot_component")))
-        chosen = cut_lineage(chosen)
-        pairs = (members.join(chosen, "entry").where("component <> pivot_component")
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        found = (pairs.join(one, "a").join(other, "b")
-                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                 .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
-        found = cut_lineage(found)
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        members = (members.drop("component").join(chosen, (members["entry"] == chosen["entry"]) & (members["node"] == chosen["pivot"]), "left_anti")
-                   .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        members = cut_lineage(members)
-        mixed = members.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        members = cut_lineage(members.join(mixed, "entry", "left_semi"))
-        pivots *= 4
-    return labels
+    ordered, rank = F.array_sort(F.array_distinct("entries")), F.xxhash64("node")
+    links = labels = None
+    for entries in (F.slice(ordered, 1, 4), ordered):
+        members, pivots = unresolved(sets.select("node", F.explode(entries).alias("entry")), labels), 1
+        while not members.isEmpty():
+            chosen = (members.groupBy("entry", F.pmod(rank, F.lit(pivots)).alias("part"))
+                      .agg(F.min(F.struct(rank.alias("rank"), "node", "component")).alias("pivot"))
+                      .select("entry", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("of")))
+            pairs = (members.join(chosen, "entry").where("component <> of")
+                     .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+            both = F.size(F.array_intersect("set_a", "set_b"))
+            found = (pairs.join(one, "a").join(other, "b")
+                     .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                     .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
+            found = cut_lineage(found)
+            links = found if links is None else links.union(found)
+            labels = components(links)
+            if entries is not ordered:
+                break
+            rest = members.select("entry", "node").join(chosen.select("entry", F.col("pivot").alias("node")), ["entry", "node"], "left_anti")
+            members = unresolved(rest, labels)
+            pivots *= 4
+    return labels if labels is not None else sets.select("node", F.col("node").alias("component")).limit(0)
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
