@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lookback.llm.text import slices
 
 U64 = np.uint64
-FLUSH = 1 << 21
+FLUSH = 1 << 19
 
 
 @dataclass(frozen=True)
