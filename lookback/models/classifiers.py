@@ -37,7 +37,7 @@ FAMILIES: tuple[str, ...] = ("logistic", "discriminant", "knn", "tree", "bayes",
 # Default settings per family.  Boosted trees use fewer, shallower rounds than the
 # largest searched setting (depth 15, 171 rounds, rate 0.396) to keep fits short.
 DEFAULTS: dict[str, dict] = {
-    "logistic": {"reg": "1/n", "max_iter": 50},
+    "logistic": {"reg": "1/n", "max_iter": 500},
     "discriminant": {},
     "knn": {"k": 5},
     "tree": {"max_depth": 10},
@@ -95,11 +95,12 @@ class StageModel:
         spark = SparkSession.getActiveSession()
         meta = {"family": self.family, "features": self.features, "labels": self.labels, "params": self.params,
                 "linear": self.linear_params, "knn_index": self.knn_index}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
         if self.pipeline is not None:
             self.pipeline.write().save(f"{path}/pipeline")
         if self.knn_refs is not None:
             self.knn_refs.write.mode("errorifexists").parquet(f"{path}/refs")
+        # Written last: a model counts as stored once this exists.
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
     @classmethod
     def load(cls, path: str) -> "StageModel":

@@ -72,7 +72,10 @@ def fit_discriminant(df: DataFrame, features: Sequence[str], label: str, classes
     scatter = gram - sum(counts[k] * np.outer(means[k], means[k]) for k in range(len(classes)) if present[k])
     dof = max(n - present.sum(), 1.0)
     cov = scatter / dof
-    inv = np.linalg.pinv(cov, rcond=1e-10, hermitian=True)
+    # On a common scale no feature is taken for noise only because its values are small.
+    scale = np.sqrt(np.diag(cov))
+    scale = np.outer(*[np.where(scale > 0, scale, 1.0)] * 2)
+    inv = np.linalg.pinv(cov / scale, rcond=1e-10, hermitian=True) / scale
     weights, intercepts = [], []
     for k in range(len(classes)):
         if not present[k]:

@@ -47,19 +47,24 @@ def fingerprint_sql(columns: Iterable[str]) -> str:
     return f"xxhash64({', '.join(parts)})"
 
 
-def row_fingerprint(columns: Iterable[str]) -> Column:
-    return F.expr(fingerprint_sql(columns))
+def row_fingerprint(columns: Iterable[str], seed: int | None = None) -> Column:
+    """A 64-bit hash of the whole row; each ``seed`` gives an independent one."""
+    first = [] if seed is None else [f"{seed}"]
+    return F.expr(fingerprint_sql(columns).replace("xxhash64(", "xxhash64(" + "".join(f"{s}, " for s in first), 1))
 
 
 def distinct_projection(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Whole-row de-duplication that keeps only ``columns``.
 
-    Rows are compared through their fingerprint, so the shuffle carries the
-    kept columns and a 64-bit hash instead of every column of the row.
+    Rows of one member and snapshot are compared through two fingerprints, so
+    the shuffle carries the kept columns and two hashes instead of every
+    column of the row, and rows of different members never meet.
     """
-    cols = list(columns)
-    return df.select(*[F.col(c) for c in cols], row_fingerprint(df.columns).alias(_FP)) \
-             .dropDuplicates([_FP]).drop(_FP)
+    keys = [c for c in (S.KEY, S.SNAPSHOT) if c in df.columns]
+    compared = {f"{_FP}{n}": c for n, c in enumerate(
+        [row_fingerprint(df.columns), row_fingerprint(df.columns, 1), *map(F.col, keys)])}
+    return df.select(*map(F.col, columns), *[c.alias(n) for n, c in compared.items()]) \
+             .dropDuplicates(list(compared)).drop(*compared)
 
 
 def fill_sql(expr: str, dtype: T.DataType) -> str:

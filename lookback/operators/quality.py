@@ -153,7 +153,7 @@ def matrix_by_sql(profiles: Mapping[int, DataFrame], snapshot: str, spec: S.Feat
     amb = " UNION ".join(f"SELECT {S.KEY} FROM d{w} GROUP BY {S.KEY} HAVING COUNT(*) > 1" for w in spec.windows)
     ctes.append(f"ambiguous AS ({amb})")
     keys = " UNION ".join(f"SELECT {S.KEY} FROM d{w}" for w in spec.windows)
-    ctes.append(f"members AS (SELECT {S.KEY} FROM ({keys}) k WHERE {S.KEY} NOT IN (SELECT {S.KEY} FROM ambiguous))")
+    ctes.append(f"members AS (SELECT {S.KEY} FROM ({keys}) k LEFT ANTI JOIN ambiguous USING ({S.KEY}))")
     for w in spec.windows:
         s = S.suffix(w)
         exprs = []

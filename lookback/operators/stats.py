@@ -112,7 +112,10 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
                      accuracy: int = 10_000) -> DataFrame:
-    """``percentile_approx`` per column and p; rank error at most 1 / ``accuracy`` of n."""
+    """``percentile_approx`` per column and p; rank error at most 1 / ``accuracy`` of n.
+
+    A column without values has a NULL for each p.
+    """
     clean = _clean(df, columns)
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     row = clean.agg(*[F.percentile_approx(F.col(c), probs, accuracy).alias(f"q__{i}")
@@ -120,8 +123,8 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     parts = [f"'{c}', `q__{i}`" for i, c in enumerate(columns)]
     long = row.select(F.expr(f"stack({len(columns)}, {', '.join(parts)}) as (column_name, qs)"))
     p_arr = F.array(*[F.lit(float(p)) for p in probabilities])
-    zipped = long.select("column_name", F.explode(F.arrays_zip(p_arr.alias("p"), F.col("qs").alias("v"))).alias("z"))
-    return zipped.select("column_name", F.col("z.p").alias("p"), F.col("z.v").cast("double").alias("value"))
+    each = long.select("column_name", "qs", F.posexplode(p_arr).alias("i", "p"))
+    return each.select("column_name", "p", F.get("qs", F.col("i")).cast("double").alias("value"))
 
 
 def adaptive_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
@@ -132,8 +135,9 @@ def adaptive_histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """
     clean = _clean(df, [column])
     h = clean.agg(F.histogram_numeric(F.col(column), F.lit(bins)).alias("h"))
-    return h.select(F.inline("h")).select(F.col("x").cast("double").alias("centre"),
-                                          F.col("y").cast("double").alias("weight")).orderBy("centre")
+    # Merging partial histograms can leave several bins with one centre.
+    return (h.select(F.inline("h")).groupBy(F.col("x").cast("double").alias("centre"))
+            .agg(F.sum(F.col("y").cast("double")).alias("weight")).orderBy("centre"))
 
 
 def equal_width_histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
@@ -182,16 +186,15 @@ def pair_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _moment_rows(columns: Sequence[str], groups: Sequence[str]):
-    """Per-partition pairwise moment sums of masked columns (numpy), one row per group and pair."""
+    """Pairwise moment sums of masked columns (numpy), one row per batch, group and pair."""
     p = len(columns)
 
     def fn(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
+        for pdf in batches:
+            if not pdf.empty:
+                yield from moments(pdf)
+
+    def moments(pdf):
         keys = [pdf[g] for g in groups] if groups else None
         grouped = pdf.groupby(keys, dropna=False, sort=False) if groups else [((), pdf)]
         for gkey, part in grouped:
@@ -229,14 +232,16 @@ def _moment_rows(columns: Sequence[str], groups: Sequence[str]):
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = (),
-                       centre: bool = True) -> DataFrame:
+                       centre: bool = True, group_values: Sequence[tuple] = ()) -> DataFrame:
     """Pearson r for every column pair (col_a before col_b), each over rows where both are present.
 
     Wide inputs would need one aggregate per pair; instead every task sums
     masked moment matrices of its rows with numpy (Arrow batches in, a few
     rows per pair out) and Spark adds the partial sums per pair.  Columns are
-    first shifted by their means so the sums do not cancel.  ``groups`` gives
-    one matrix per group value (for example per segment).
+    first shifted by their group's means so the sums do not cancel.  ``groups`` gives
+    one matrix per group value (for example per segment); those in
+    ``group_values`` are present even without rows, as is every pair when
+    there are no groups.
 
     Output: [groups...], col_a, col_b, n, r; r is NULL when n < 2 or a side is
     constant on the pair's rows.
@@ -246,9 +251,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], groups: Sequence[s
     types = _types(df)
     clean = df.select(*[F.col(g) for g in groups], *[as_double_or_null(c, types[c]).alias(c) for c in cols])
     if centre:
-        means = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
-        clean = clean.select(*groups, *[(F.col(c) - F.lit(means[c] if means[c] is not None else 0.0)).alias(c)
-                                        for c in cols])
+        means = clean.groupBy(*[F.col(g).alias(f"g__{g}") for g in groups]).agg(*[F.avg(c).alias(f"m__{c}") for c in cols])
+        if groups:
+            clean = clean.join(means, [F.col(g).eqNullSafe(F.col(f"g__{g}")) for g in groups])
+            clean = clean.select(*groups, *[(F.col(c) - F.col(f"m__{c}")).alias(c) for c in cols])
+        else:
+            mean = means.first()
+            clean = clean.select(*[(F.col(c) - F.lit(mean[f"m__{c}"] or 0.0)).alias(c) for c in cols])
     group_fields = [f for f in clean.schema.fields if f.name in groups]
     out_schema = T.StructType(
         [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("n", T.LongType())]
@@ -258,13 +267,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], groups: Sequence[s
     summed = parts.groupBy(*groups, "i", "j").agg(
         F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in ("sa", "sb", "saa", "sbb", "sab")],
         F.min("alo").alias("alo"), F.max("ahi").alias("ahi"), F.min("blo").alias("blo"), F.max("bhi").alias("bhi"))
+    if group_values or not groups:
+        every = [(*g, i, j) for g in (group_values or [()]) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+        grid = df.sparkSession.createDataFrame(every, T.StructType(group_fields).add("i", "integer").add("j", "integer"))
+        summed = grid.join(summed, [*groups, "i", "j"], "left").fillna(0, ["n"])
     n = F.col("n").cast("double")
-    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
-    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    sxx = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
+    syy = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
+    sxy = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
     constant = (F.col("alo") == F.col("ahi")) | (F.col("blo") == F.col("bhi"))
-    r = F.when((F.col("n") >= 2) & ~constant,
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+    r = F.when((F.col("n") >= 2) & ~constant & (sxx > 0) & (syy > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy)))))
     names = F.array(*[F.lit(c) for c in cols])
     return summed.select(*groups, F.element_at(names, F.col("i") + 1).alias("col_a"),
                          F.element_at(names, F.col("j") + 1).alias("col_b"),
@@ -275,22 +288,20 @@ def redundant_pairs(corr: DataFrame, columns: Sequence[str], threshold: float =
     """Pairs with |r| >= threshold, and which col_b to drop.
 
     Visiting columns in order, a column is dropped when a pair links it (as
-    col_b) to a col_a that is itself kept.  The candidate list is sized by the
+    col_b) to a col_a that is itself kept; every such pair is marked.  The candidate list is sized by the
     number of column pairs, not rows, so the greedy pass runs on the driver.
     """
     spark = corr.sparkSession
     pairs = corr.where(F.abs(F.col("r")) >= F.lit(threshold)).select("col_a", "col_b", "r").collect()
     order = {c: i for i, c in enumerate(columns)}
     dropped: set[str] = set()
-    cause: dict[str, str] = {}
+    cause: dict[str, set[str]] = {}
     for c in columns:
         links = sorted((p for p in pairs if p["col_b"] == c), key=lambda p: order.get(p["col_a"], 1 << 30))
-        for p in links:
-            if p["col_a"] not in dropped:
-                dropped.add(c)
-                cause[c] = p["col_a"]
-                break
-    rows = [(p["col_a"], p["col_b"], float(p["r"]), cause.get(p["col_b"]) == p["col_a"]) for p in pairs]
+        cause[c] = {p["col_a"] for p in links if p["col_a"] not in dropped}
+        if cause[c]:
+            dropped.add(c)
+    rows = [(p["col_a"], p["col_b"], float(p["r"]), p["col_a"] in cause.get(p["col_b"], ())) for p in pairs]
     return spark.createDataFrame(rows, "col_a string, col_b string, r double, drop_b boolean")
 
 

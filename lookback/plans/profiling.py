@@ -131,7 +131,7 @@ def segment_correlation(spark: SparkSession, data_dir: str, snapshot: str = SEGM
         df = df.where(F.col("ldp_dominant_segment").isin(list(S.SEGMENTS)))
         df = distinct_projection(df, ["ldp_dominant_segment", *cols]).withColumnRenamed(
             "ldp_dominant_segment", "segment")
-        part = correlation_matrix(df, cols, groups=["segment"]).select(F.lit(w).alias("window_days"), "*")
+        part = correlation_matrix(df, cols, groups=["segment"], group_values=[(s,) for s in S.SEGMENTS]).select(F.lit(w).alias("window_days"), "*")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -76,9 +76,10 @@ def stream_snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps a date-partitioned serving matrix current as window partitions arrive."""
     out = run_folder(spark, "tables/serving_stream")
     streams = {w: stream_table(spark, data_dir, S.profile_table(w), S.PROFILE_SCHEMA) for w in S.WINDOWS}
-    query = run_snapshot_stream(spark, streams, read_profiles(spark, data_dir), f"{out}/matrix", f"{out}/checkpoint")
+    query = run_snapshot_stream(spark, streams, lambda: read_profiles(spark, data_dir), f"{out}/matrix", f"{out}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/matrix")
+    # Dates are text everywhere; the folder names alone would make them numbers.
+    return spark.read.parquet(f"{out}/matrix").withColumn(S.SNAPSHOT, F.col(S.SNAPSHOT).cast("string"))
 
 
 __all__ = ["confusion_matrix", "class_metrics", "publish_stage_ttl", "stream_publish_stages",

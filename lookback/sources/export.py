@@ -21,10 +21,11 @@ def write_csv(df: DataFrame, path: str, header: bool = False, single_file: bool
     """Writes CSV in parallel (one file per task), or one file on request.
 
     ``single_file`` funnels every row through one task and is meant for small
-    hand-overs only.
+    hand-overs only.  Text keeps the white space around it.
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode).option("header", header)
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)

@@ -8,7 +8,7 @@ and replace only those dates' partitions of the output.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +42,14 @@ def build_matrix_with_snapshot(profiles: Mapping[int, DataFrame], spec: S.Featur
     return out
 
 
-def run_snapshot_stream(spark: SparkSession, streams: Mapping[int, DataFrame], profiles: Mapping[int, DataFrame],
-                        output: str, checkpoint: str, spec: S.FeatureSpec = S.SERVING_SPEC,
+def run_snapshot_stream(spark: SparkSession, streams: Mapping[int, DataFrame],
+                        profiles: Callable[[], Mapping[int, DataFrame]], output: str, checkpoint: str,
+                        spec: S.FeatureSpec = S.SERVING_SPEC,
                         available_now: bool = True):
-    """Starts the stream that keeps ``output`` current; returns the streaming query."""
+    """Starts the stream that keeps ``output`` current; returns the streaming query.
+
+    ``profiles`` reads the window tables anew for each batch, so that files added since are seen.
+    """
     touched = None
     for w, df in streams.items():
         part = df.select(F.col(S.SNAPSHOT))
@@ -54,7 +58,7 @@ def run_snapshot_stream(spark: SparkSession, streams: Mapping[int, DataFrame], p
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The set of dates in one batch is small (days, not rows), so it is collected.
         dates = sorted(r[0] for r in batch.distinct().collect() if r[0] is not None)
-        rebuild_snapshots(profiles, dates, output, spec)
+        rebuild_snapshots(profiles(), dates, output, spec)
 
     writer = touched.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
