@@ -102,7 +102,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """
     one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     ordered, rank = F.array_sort(F.array_distinct("entries")), F.xxhash64("node")
-    links = labels = None
+    labels = None
     for entries in (F.slice(ordered, 1, 4), ordered):
         members, pivots = unresolved(sets.select("node", F.explode(entries).alias("entry")), labels), 1
         while not members.isEmpty():
@@ -115,9 +115,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             found = (pairs.join(one, "a").join(other, "b")
                      .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                      .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
-            found = cut_lineage(found)
-            links = found if links is None else links.union(found)
-            labels = components(links)
+            labels = components(found if labels is None else found.union(labels))
             if entries is not ordered:
                 break
             rest = members.select("entry", "node").join(chosen.select("entry", F.col("pivot").alias("node")), ["entry", "node"], "left_anti")
