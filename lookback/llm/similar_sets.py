@@ -6,13 +6,15 @@ rare class, or a combination of two shingles of one frequent class.  A prefix
 is extended until that is certain, so the index misses no link, and shingles
 found in one document only need no entry at all.
 
-Sets that meet in the index are verified exactly.  Only connectedness is asked
-for, so within a bucket a few members are compared with the others, and pairs
-that are already connected are passed over.
+Only connectedness is asked for, so within a bucket a few members are compared
+with the others, and pairs that are already connected are passed over.  Parity
+bits of both sets bound their difference from below (the bitmap filter of Sandes,
+Teodoro and Melo); only pairs that pass are verified on the sets themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,6 +30,7 @@ from lookback.session import cut_lineage
 
 U64 = np.uint64
 FREQUENT = 8
+PARITIES = 256
 
 
 def signatures(shingles: np.ndarray, repeated: Bitmap, frequent: Bitmap, percent: int) -> np.ndarray:
@@ -60,28 +63,39 @@ def signatures(shingles: np.ndarray, repeated: Bitmap, frequent: Bitmap, percent
     return np.concatenate(entries)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` parts of the hash range, whether the set has an odd number there, as bits of longs.
+
+    Two sets differ in at least as many shingles as in these bits.
+    """
+    odd = np.bincount((shingles % U64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def read_sets(docs: DataFrame, length: int, percent: int, repeated: Bitmap, frequent: Bitmap) -> DataFrame:
     """Per row: ``id``, set size ``n``, a 128-bit ``set_key`` equal for equal sets, and, where the set has index
-    entries, these and the set itself."""
+    entries, these, the set itself and its parity ``bits``."""
     known = docs.sparkSession.sparkContext.broadcast((repeated, frequent))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                keys, sizes, entries, sets = [], [], [], []
+                keys, sizes, entries, sets, bits = [], [], [], [], []
                 for found in shingle_sets(piece.column("text"), length):
                     sizes.append(len(found))
                     keys.append(np.array([found.sum(), mix(found + U64(7)).sum()], U64).tobytes())
                     index = signatures(found, *known.value, percent)
                     entries.append(index.view(np.int64) if len(index) else None)
                     sets.append(found.view(np.int64) if len(index) else None)
+                    bits.append(parities(found) if len(index) else None)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(entries, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64()))],
-                    ["id", "n", "set_key", "entries", "shingles"])
+                     pa.array(entries, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64())),
+                     pa.array(bits, pa.list_(pa.int64()))],
+                    ["id", "n", "set_key", "entries", "shingles", "bits"])
 
     return docs.mapInArrow(scan, extended(
-        [docs.schema["id"]], "n long, set_key binary, entries array<long>, shingles array<long>"))
+        [docs.schema["id"]], "n long, set_key binary, entries array<long>, shingles array<long>, bits array<long>"))
 
 
 def unresolved(members: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -95,32 +109,32 @@ def unresolved(members: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``) that have a link.
+    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``, ``bits``) that have a link.
 
-    A first round over a few entries of each set joins most of a large group, so that the whole index then
+    Two rounds over a few entries of each set join most of a large group, so that the whole index then
     has little left to settle.  Each further round compares more members of a bucket with the others.
     """
     one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     ordered, rank = F.array_sort(F.array_distinct("entries")), F.xxhash64("node")
+    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("pivot.bits")[i])) for i in range(PARITIES // 64))
+    unlike = F.greatest(unlike, F.abs(F.col("n") - F.col("pivot.n")))
+    may_link = unlike * (100 + percent) <= (F.col("n") + F.col("pivot.n")) * (100 - percent)
     labels = None
-    for entries in (F.slice(ordered, 1, 4), ordered):
-        members, pivots = unresolved(sets.select("node", F.explode(entries).alias("entry")), labels), 1
-        while not members.isEmpty():
+    for entries, most in ((F.slice(ordered, 1, 4), 16), (ordered, math.inf)):
+        members, pivots = unresolved(sets.select("node", "n", "bits", F.explode(entries).alias("entry")), labels), 1
+        while pivots <= most and not members.isEmpty():
             chosen = (members.groupBy("entry", F.pmod(rank, F.lit(pivots)).alias("part"))
-                      .agg(F.min(F.struct(rank.alias("rank"), "node", "component")).alias("pivot"))
-                      .select("entry", F.col("pivot.node").alias("pivot"), F.col("pivot.component").alias("of")))
-            pairs = (members.join(chosen, "entry").where("component <> of")
-                     .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+                      .agg(F.min(F.struct(rank.alias("rank"), "node", "component", "n", "bits")).alias("pivot"))
+                      .select("entry", "pivot"))
+            pairs = (members.join(chosen, "entry").where("component <> pivot.component").where(may_link)
+                     .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
             both = F.size(F.array_intersect("set_a", "set_b"))
             found = (pairs.join(one, "a").join(other, "b")
-                     .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                      .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
             labels = components(found if labels is None else found.union(labels))
-            if entries is not ordered:
-                break
-            rest = members.select("entry", "node").join(chosen.select("entry", F.col("pivot").alias("node")), ["entry", "node"], "left_anti")
+            rest = members.drop("component").join(chosen.select("entry", "pivot.node"), ["entry", "node"], "left_anti")
             members = unresolved(rest, labels)
-            pivots *= 4
+            pivots *= 16
     return labels if labels is not None else sets.select("node", F.col("node").alias("component")).limit(0)
 
 
@@ -137,7 +151,8 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     rows = read_sets(docs, length, percent, repeated, frequent)
     plain = cut_lineage(rows.select("id", "n", "set_key"))
     sets = (rows.where("entries IS NOT NULL").groupBy("set_key")
-            .agg(F.first("n").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"))
+            .agg(F.first("n").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"),
+                 F.first("bits").alias("bits"))
             .withColumn("node", F.monotonically_increasing_id()))
     sets = cut_lineage(sets)
     named = sets.select("set_key", "node").join(linked_sets(sets, percent), "node", "left").select(
