@@ -3,12 +3,13 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from lookback.llm.components import components
 from lookback.llm.decontaminate import contained_items
 from lookback.llm.repeated_passages import remove_repeats
-from lookback.llm.similar_sets import similar_documents
+from lookback.llm.similar_sets import parities, similar_documents
 
 
 def shingle_set(text, length):
@@ -67,3 +68,12 @@ def test_only_later_places_lose_a_repeated_passage(spark):
     assert texts == {1: (docs[0][1], 0), 2: ("", 3), 3: ("Before it.\nAfter it.", 6), 4: (docs[3][1], 0), 5: (docs[4][1], 0),
                      6: (None, 0), 7: ("", 0), None: (passage, 0)}
     assert found.columns == ["doc_id", "text", "place", "hash", "n_removed"]
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 5, 300, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.union1d(a[size // 7:], rng.integers(0, 2**63, size // 5 + 1, dtype=np.uint64))
+        unlike = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
+        assert 0 < unlike <= len(np.setxor1d(a, b))
