@@ -54,6 +54,13 @@ def _sum_arrays(col: Column) -> Column:
                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
 
 
+def scaled_inverse(cov: np.ndarray) -> np.ndarray:
+    """Pseudo-inverse taken on a common scale, where no feature passes for noise only because its values are small."""
+    scale = np.sqrt(np.maximum(np.diag(cov), 0))
+    scale = np.outer(*[np.where(scale > 0, scale, 1.0)] * 2)
+    return np.linalg.pinv(cov / scale, rcond=1e-10, hermitian=True) / scale
+
+
 def fit_discriminant(df: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]) -> dict:
     """Class means, pooled covariance (pseudo-inverse when singular) and priors -> linear scores."""
     d = len(features)
@@ -72,10 +79,7 @@ def fit_discriminant(df: DataFrame, features: Sequence[str], label: str, classes
     scatter = gram - sum(counts[k] * np.outer(means[k], means[k]) for k in range(len(classes)) if present[k])
     dof = max(n - present.sum(), 1.0)
     cov = scatter / dof
-    # On a common scale no feature is taken for noise only because its values are small.
-    scale = np.sqrt(np.diag(cov))
-    scale = np.outer(*[np.where(scale > 0, scale, 1.0)] * 2)
-    inv = np.linalg.pinv(cov / scale, rcond=1e-10, hermitian=True) / scale
+    inv = scaled_inverse(cov)
     weights, intercepts = [], []
     for k in range(len(classes)):
         if not present[k]:

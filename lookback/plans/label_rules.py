@@ -4,8 +4,8 @@ Four grids of rules turn behaviour into stages: the score cut into three or
 four stages, a three-signal vote (saved listings, leads, score) and a
 two-signal vote (saved listings, leads), each signal with its own pair of
 cuts.  Every rule is applied and class-counted in one aggregate; rules that
-miss a class are pruned, and the surviving rules (up to a budget) are
-compared by k-fold classifier accuracy with the rule's own inputs removed.
+miss a class are pruned, and all others are compared by k-fold classifier
+accuracy with the rule's own inputs removed.
 """
 
 from __future__ import annotations
@@ -13,16 +13,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, product
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.functions.random import uniform
+from lookback.models.moments import FAMILIES, Labelling, fold_accuracies
 from lookback.operators.features import fill_all
 from lookback.operators.filters import max_scale
 from lookback.operators.rules import stage_by_majority, stage_by_threshold
 from lookback.plans.modelling import kfold_accuracy
 from lookback.plans.study import STUDY_DATE, STUDY_FEATURES, study_data
+from lookback.session import materialize
 
 CUTS: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8)
 SAVED, LEADS = "total_saved_listings", "total_leads_submitted"
@@ -55,23 +58,25 @@ def scaled_signals(rows: DataFrame) -> DataFrame:
     return max_scale(max_scale(rows, SAVED, "_s"), LEADS, "_l")
 
 
-def signal_histogram(scaled: DataFrame, cuts: Sequence[float] = CUTS) -> list:
-    """Rows per (saved bin, lead bin, score bin, 3-vote draw, 2-vote draw).
+def signal_bins(scaled: DataFrame, cuts: Sequence[float] = CUTS) -> DataFrame:
+    """Adds the bins (``bs``, ``bl``, ``bc``) and vote draws (``d3``, ``d2``) that decide a row's stage under every rule.
 
-    A bin is the number of cuts at or below the value (NULL when missing), so
-    every rule's votes follow from the bins; the histogram has at most
-    6 x 6 x 6 x 3 x 2 rows, whatever the number of input rows.
+    A bin is the number of cuts at or below the value (NULL when missing).  ``code`` numbers the
+    combinations, of which there are at most 6 x 6 x 6 x 3 x 2 with the default cuts.
     """
-    def bin_of(c: F.Column) -> F.Column:
-        return stage_by_threshold(c, cuts)
+    u3, u4, base = uniform(3, S.KEY), uniform(4, S.KEY), len(cuts) + 2
+    binned = scaled.withColumns({
+        "bs": stage_by_threshold(F.col("_s"), cuts), "bl": stage_by_threshold(F.col("_l"), cuts),
+        "bc": stage_by_threshold(F.col(S.SCORE), cuts),
+        "d3": F.when(u3 < 0.33, 0).when(u3 < 0.66, 1).otherwise(2), "d2": F.when(u4 < 0.3, 0).otherwise(1)})
+    place = [F.coalesce(F.col(c) + 1, F.lit(0)) for c in ("bs", "bl", "bc")]
+    return binned.withColumn("code", (((place[0] * base + place[1]) * base + place[2]) * 3 + F.col("d3")) * 2 + F.col("d2"))
+
 
-    u3, u4 = uniform(3, S.KEY), uniform(4, S.KEY)
-    grouped = scaled.select(
-        bin_of(F.col("_s")).alias("bs"), bin_of(F.col("_l")).alias("bl"), bin_of(F.col(S.SCORE)).alias("bc"),
-        F.when(u3 < 0.33, 0).when(u3 < 0.66, 1).otherwise(2).alias("d3"),
-        F.when(u4 < 0.3, 0).otherwise(1).alias("d2"),
-    ).groupBy("bs", "bl", "bc", "d3", "d2").count()
-    return grouped.collect()
+def signal_histogram(scaled: DataFrame, cuts: Sequence[float] = CUTS) -> list:
+    """Rows per combination of bins and draws, ordered by ``code``."""
+    counted = signal_bins(scaled, cuts).groupBy("code", "bs", "bl", "bc", "d3", "d2").count()
+    return sorted(counted.collect(), key=lambda h: h["code"])
 
 
 def _vote(bin_value, pair, cuts):
@@ -89,60 +94,81 @@ def _majority(votes, draw):
     return votes[draw]
 
 
-def rule_class_counts(histogram: list, rules: list[dict], cuts: Sequence[float] = CUTS) -> dict[int, list[int]]:
-    """Rows per stage for every rule, computed exactly from the signal histogram."""
+def rule_stages(histogram: list, rules: list[dict], cuts: Sequence[float] = CUTS) -> np.ndarray:
+    """The stage of every rule (row) in every cell of the histogram (column); -1 for none."""
     cuts = list(cuts)
-    out = {r["id"]: [0, 0, 0, 0] for r in rules}
-    for h in histogram:
-        for r in rules:
-            if r["grid"].startswith("score"):
-                stage = _vote(h["bc"], r["cuts"][0], cuts)
-            elif r["grid"] == "vote_3":
-                votes = [_vote(h["bs"], r["cuts"][0], cuts), _vote(h["bl"], r["cuts"][1], cuts),
-                         _vote(h["bc"], r["cuts"][2], cuts)]
-                stage = _majority(votes, h["d3"])
-            else:
-                votes = [_vote(h["bs"], r["cuts"][0], cuts), _vote(h["bl"], r["cuts"][1], cuts)]
-                stage = _majority(votes, h["d2"])
-            if stage is not None:
-                out[r["id"]][stage] += h["count"]
+    out = np.full((len(rules), len(histogram)), -1)
+    for i, r in enumerate(rules):
+        bins = {"vote_3": ("bs", "bl", "bc"), "vote_2": ("bs", "bl")}.get(r["grid"], ("bc",))
+        for j, h in enumerate(histogram):
+            votes = [_vote(h[b], pair, cuts) for b, pair in zip(bins, r["cuts"])]
+            stage = votes[0] if len(votes) == 1 else _majority(votes, h["d3" if len(votes) == 3 else "d2"])
+            out[i, j] = -1 if stage is None else stage
     return out
 
 
-def rank_label_rules(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE, max_rules: int = 2,
-                     families: Sequence[str] = ("tree", "forest"), folds: int = 10) -> DataFrame:
-    """Every rule with its class counts; rules that yield every class are compared, within budget.
+def rule_class_counts(histogram: list, rules: list[dict], cuts: Sequence[float] = CUTS) -> dict[int, list[int]]:
+    """Rows per stage for every rule, computed exactly from the signal histogram."""
+    stages, rows = rule_stages(histogram, rules, cuts), np.array([h["count"] for h in histogram], np.int64)
+    return {r["id"]: [int(rows[found == k].sum()) for k in range(4)] for r, found in zip(rules, stages)}
 
-    ``status`` is ``missing_class``, ``over_budget`` or ``evaluated``; evaluated
-    rules carry the best family's mean and deviation of fold accuracy and a
-    rank (1 = most learnable).
+
+def learning_rows(scaled: DataFrame, histogram: list, folds: int, seed: int = 10) -> DataFrame:
+    """``fold``, ``cell`` (place in the histogram) and ``x``, the study features with missing values as 0, standardised."""
+    values = [f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), 0D), 0D)" for c in STUDY_FEATURES]
+    scales = scaled.selectExpr(*[f"{f}({v})" for v in values for f in ("avg", "stddev_pop")]).first()
+    standard = ", ".join(f"({v} - ({mean or 0.0!r}D)) / {dev or 1.0!r}D" for v, mean, dev in zip(values, scales[::2], scales[1::2]))
+    cell = F.array_position(F.lit([h["code"] for h in histogram]), F.col("code")) - 1
+    fold = F.coalesce(F.floor(F.lit(folds) * uniform(seed, S.KEY)), F.lit(0))
+    return signal_bins(scaled).select(fold.cast("int").alias("fold"), cell.cast("int").alias("cell"), F.expr(f"array({standard})").alias("x"))
+
+
+def rank_label_rules(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE, folds: int = 10,
+                     more_families: Sequence[str] = ()) -> DataFrame:
+    """Every rule with its class counts; all rules that yield every class are compared and ranked.
+
+    ``status`` is ``missing_class`` or ``evaluated``.  Evaluated rules carry the best family's mean
+    and deviation of fold accuracy and a rank (1 = most learnable).  Naive Bayes and the linear
+    discriminant are fitted for all rules from shared moments.  ``more_families`` names further
+    classifiers; each costs ``folds`` fits for every rule that labels the rows differently.
     """
     rules = rule_grids()
     scaled = scaled_signals(study_data(spark, data_dir, snapshot))
-    counts = rule_class_counts(signal_histogram(scaled), rules)
-    results = []
-    evaluated = 0
-    for r in rules:
-        c = counts[r["id"]][:r["classes"]]
-        status, fam, mean, std = "missing_class", None, None, None
-        if all(x > 0 for x in c):
-            if evaluated >= max_rules:
-                status = "over_budget"
-            else:
-                evaluated += 1
-                feats = [f for f in STUDY_FEATURES if f not in r["inputs"]]
-                data = scaled.select(S.KEY, *feats, rule_label(r).cast("string").alias("label"))
-                data = fill_all(data.where(F.col("label").isNotNull()), feats)
-                labels = [str(k) for k in range(r["classes"])]
-                scores = kfold_accuracy(data, feats, families, folds, label="label", labels=labels)
-                fam, (mean, std) = max(((f, v) for f, v in scores.items() if v[0] is not None),
-                                       key=lambda kv: kv[1][0], default=(None, (None, None)))
-                status = "evaluated"
+    histogram = signal_histogram(scaled)
+    counts, stages = rule_class_counts(histogram, rules), rule_stages(histogram, rules)
+    viable = [i for i, r in enumerate(rules) if all(counts[r["id"]][:r["classes"]])]
+    scores: dict[int, dict[str, tuple]] = {i: {} for i in viable}
+    if viable:
+        # A rule labels a row unless one of its signals is missing, so rows missing the same signals form a part.
+        parts = np.array([sum((h[b] is None) << k for k, b in enumerate(("bs", "bl", "bc"))) for h in histogram])
+        labellings = [Labelling(stages[i], np.array([f not in rules[i]["inputs"] for f in STUDY_FEATURES])) for i in viable]
+        rows = materialize(learning_rows(scaled, histogram, folds), "rule_rows")
+        found = fold_accuracies(rows, labellings, parts, folds, 4)
+        for i, by_family in zip(viable, found):
+            scores[i] = {f: (float(np.nanmean(a)), float(np.nanstd(a))) for f, a in zip(FAMILIES, by_family)}
+    if more_families:
+        known: dict[tuple, dict] = {}
+        for i in viable:
+            problem = rules[i]["inputs"], stages[i].tobytes()
+            if problem not in known:
+                known[problem] = fitted_accuracy(scaled, rules[i], more_families, folds)
+            scores[i] |= known[problem]
+    best = {i: max(((*v, f) for f, v in found.items() if v[0] is not None), key=lambda v: v[0]) for i, found in scores.items()}
+    rank = {i: n + 1 for n, i in enumerate(sorted(best, key=lambda i: (-best[i][0], i)))}
+    out = []
+    for i, r in enumerate(rules):
+        mean, std, family = best.get(i, (None, None, None))
         cuts = "; ".join(",".join(str(x) for x in cut) for cut in r["cuts"])
-        results.append((r["id"], r["grid"], cuts, c + [0] * (4 - len(c)), status, fam, mean, std))
-    scored = sorted((x for x in results if x[6] is not None), key=lambda x: (-x[6], x[0]))
-    rank = {x[0]: i + 1 for i, x in enumerate(scored)}
-    out = [(i, g, cuts, *cnt, st, fam, mean, std, rank.get(i)) for i, g, cuts, cnt, st, fam, mean, std in results]
+        out.append((r["id"], r["grid"], cuts, *counts[r["id"]], "evaluated" if i in best else "missing_class",
+                    family, mean, std, rank.get(i)))
     schema = ("rule int, grid string, cuts string, stage_0 bigint, stage_1 bigint, stage_2 bigint, stage_3 bigint, "
               "status string, best_family string, mean_accuracy double, std_accuracy double, rank int")
     return spark.createDataFrame(out, schema)
+
+
+def fitted_accuracy(scaled: DataFrame, rule: dict, families: Sequence[str], folds: int) -> dict[str, tuple]:
+    """Mean and deviation of fold accuracy of separately fitted classifiers for one rule."""
+    features = [f for f in STUDY_FEATURES if f not in rule["inputs"]]
+    data = scaled.select(S.KEY, *features, rule_label(rule).cast("string").alias("label"))
+    data = fill_all(data.where(F.col("label").isNotNull()), features)
+    return kfold_accuracy(data, features, families, folds, label="label", labels=[str(k) for k in range(rule["classes"])])
