@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookback.functions.values import as_double_or_null
+from lookback.operators.quantiles import exact_quantiles
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def column_statistic(df: DataFrame, columns: Sequence[str], strategy: str = "median",
                      constant: float | None = None) -> dict[str, float | None]:
-    """One value per column from a single aggregate: median (exact), mean, mode or a constant.
+    """One value per column: median (exact), mean, mode or a constant.
 
     The result is sized by the number of columns, so it is collected.
     """
@@ -24,8 +25,9 @@ def column_statistic(df: DataFrame, columns: Sequence[str], strategy: str = "med
     types = {f.name: f.dataType for f in df.schema.fields}
     xs = [as_double_or_null(c, types[c]) for c in columns]
     if strategy == "median":
-        aggs = [F.median(x).alias(f"s{i}") for i, x in enumerate(xs)]
-    elif strategy == "mean":
+        found = exact_quantiles(df.select(*[x.alias(c) for x, c in zip(xs, columns)]), (0.5,))
+        return {c: found[c][0] for c in columns}
+    if strategy == "mean":
         aggs = [F.avg(x).alias(f"s{i}") for i, x in enumerate(xs)]
     elif strategy == "mode":
         aggs = [F.mode(x, deterministic=True).alias(f"s{i}") for i, x in enumerate(xs)]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lookback import spec as S
 from lookback.functions.sql import quote, select_sql
 from lookback.functions.values import as_double_or_null
+from lookback.operators.quantiles import exact_quantiles
 
 
 def _types(df: DataFrame) -> dict[str, T.DataType]:
@@ -80,24 +81,22 @@ def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
                      accuracy: int = 10_000) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max per column.
 
-    ``exact`` quartiles interpolate linearly between sorted values (they hold a
-    column's distinct values in memory); otherwise ``percentile_approx`` with
-    rank error at most 1 / ``accuracy`` of the count.
+    ``exact`` quartiles interpolate linearly between sorted values; otherwise
+    ``percentile_approx`` with rank error at most 1 / ``accuracy`` of the count.
     """
     clean = _clean(df, columns)
     aggs = []
     for i, c in enumerate(columns):
         x = quote(c)
-        q = (f"percentile({x}, array(0.25, 0.5, 0.75))" if exact
-             else f"percentile_approx({x}, array(0.25, 0.5, 0.75), {int(accuracy)})")
         aggs += [f"count({x}) AS count__{i}", f"avg({x}) AS mean__{i}",
                  f"CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS std__{i}",
-                 f"min({x}) AS min__{i}", f"{q} AS q__{i}", f"max({x}) AS max__{i}"]
+                 f"min({x}) AS min__{i}", f"max({x}) AS max__{i}"]
+        if not exact:
+            aggs.append(f"percentile_approx({x}, array(0.25, 0.5, 0.75), {int(accuracy)}) AS q__{i}")
     row = select_sql(clean, aggs)
-    keep = [n for n in row.columns if not n.startswith("q__")]
-    split = [f"q__{i}[{j}] AS {name}__{i}" for i in range(len(columns))
-             for j, name in enumerate(("q25", "q50", "q75"))]
-    row = select_sql(row, keep + split)
+    found = exact_quantiles(clean, (0.25, 0.5, 0.75)) if exact else {}
+    row = row.withColumns({f"{name}__{i}": F.lit(found[c][j]) if exact else F.col(f"q__{i}")[j]
+                           for i, c in enumerate(columns) for j, name in enumerate(("q25", "q50", "q75"))})
     stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     types = {s_: ("bigint" if s_ == "count" else "double") for s_ in stats}
     return _unpivot(row, columns, stats, types)
@@ -105,9 +104,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact median per column (mean of the two middle values for an even count)."""
-    clean = _clean(df, columns)
-    row = select_sql(clean, [f"median({quote(c)}) AS median__{i}" for i, c in enumerate(columns)])
-    return _unpivot(row, columns, ["median"], {"median": "double"})
+    found = exact_quantiles(_clean(df, columns), (0.5,))
+    return df.sparkSession.createDataFrame([(c, found[c][0]) for c in columns], "column_name string, median double")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],

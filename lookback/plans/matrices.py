@@ -175,21 +175,17 @@ def dwell_histogram(spark: SparkSession, data_dir: str, snapshot: str = SERVING_
 
 def feature_medians(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE) -> DataFrame:
     """Exact median of every window feature of the serving matrix."""
-    matrix = serving_features(spark, data_dir, snapshot)
+    matrix = materialize(serving_features(spark, data_dir, snapshot), "medians")
     return column_medians(matrix, S.SERVING_SPEC.all_feature_names())
 
 
 def leads_saves_trend(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE) -> DataFrame:
     """Per window: least-squares line of leads on saved listings after scaling each pair to unit length."""
     matrix = serving_features(spark, data_dir, snapshot)
-    parts = None
-    for w in S.WINDOWS:
-        s = S.suffix(w)
-        x, y = f"total_saved_listings_{s}", f"total_leads_submitted_{s}"
-        scaled = row_normalize(matrix.select(x, y), [x, y])
-        part = scaled.select(F.lit(w).alias("window_days"), F.col(x).alias("x"), F.col(y).alias("y"))
-        parts = part if parts is None else parts.unionByName(part)
-    g = parts.groupBy("window_days").agg(
+    sides = ", ".join(f"{w}, CAST(total_saved_listings_{S.suffix(w)} AS DOUBLE), CAST(total_leads_submitted_{S.suffix(w)} AS DOUBLE)"
+                      for w in S.WINDOWS)
+    pairs = matrix.selectExpr(f"stack({len(S.WINDOWS)}, {sides}) AS (window_days, x, y)")
+    g = row_normalize(pairs, ["x", "y"]).groupBy("window_days").agg(
         F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("_sxx"),
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
     ok = F.col("_sxx") > F.lit(0.0)

@@ -253,7 +253,10 @@ def scoring_matrix(spark: SparkSession, data_dir: str, snapshot: str = SERVING_D
 
 def batch_score(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE, model_name: str = MODEL_NAME,
                 run_date: str = "20260224") -> DataFrame:
-    """Scores every member of the snapshot with the stored model; writes headerless CSV for the run date."""
+    """Scores every member of the snapshot with the stored model; writes headerless CSV for the run date.
+
+    The model is not refitted.  Where none is stored under the name yet, ``save_best_model`` runs first.
+    """
     model = load_or_train(spark, data_dir, model_name)
     scored = model.predict(scoring_matrix(spark, data_dir, snapshot)).select(S.KEY, F.col("predicted").alias("stage"))
     folder = run_folder(spark, f"exports/scores/{run_date}")

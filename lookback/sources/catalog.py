@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,12 @@ def lay_out_by_snapshot(df: DataFrame, path: str, column: str = S.SNAPSHOT) -> s
     """Stores a table as Parquet folders per snapshot date (``column=value``), once.
 
     A complete layout already at ``path`` is reused, so repeating the call
-    changes nothing.
+    changes nothing.  A date with many rows is spread over several tasks.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{path}/_SUCCESS"):
         return path
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path
 
 
@@ -61,10 +61,14 @@ def partitions(spark: SparkSession, database: str, table: str) -> list[str]:
     return [r[0].split("=", 1)[1] for r in rows]
 
 
-def source_tag(frames) -> str:
-    """A short digest of the files behind some DataFrames (to keep namespaces of different inputs apart)."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:10]
+def source_tag(frames: Iterable[DataFrame]) -> str:
+    """A short digest of the files behind some DataFrames: their paths, sizes and times of change."""
+    digest = hashlib.sha1()
+    for df in frames:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        stamp = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        digest.update(repr(tuple(files.agg(F.count("*"), F.sum(stamp)).first())).encode())
+    return digest.hexdigest()[:10]
 
 
 def register_partitioned_tables(spark: SparkSession, profiles: Mapping[int, DataFrame],
@@ -74,8 +78,8 @@ def register_partitioned_tables(spark: SparkSession, profiles: Mapping[int, Data
     Output: table_name, window_days, snapshot_date (text) and row_count per
     registered partition.  Row counts come from one grouped scan of each
     registered table, reading only the partition column.  Without a
-    ``database`` the namespace is named after the input files, so the same
-    inputs always land in the same tables and other inputs never mix in.
+    ``database`` the namespace is named after the input files and their state, so the
+    same inputs always land in the same tables, and changed or new files in new ones.
     """
     database = database or f"lookback_profiles_{source_tag(profiles.values())}"
     create_database(spark, database)
