@@ -11,6 +11,8 @@ read back, so the lineage stays one round long.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -34,8 +36,8 @@ def _missing_sql(c: str, dtype: T.DataType) -> str:
     return f"{quote(c)} IS NULL"
 
 
-def impute_forest(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE, max_rounds: int = 4,
-                  trees: int = 20, max_depth: int = 6, seed: int = 5) -> DataFrame:
+def impute_forest(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE, trees: int = 20,
+                  max_depth: int = 6, seed: int = 5) -> DataFrame:
     """Study rows with every missing value filled by iterated forest predictions; types kept."""
     rows = study_data(spark, data_dir, snapshot)
     types = {f.name: f.dataType for f in rows.schema.fields}
@@ -49,7 +51,7 @@ def impute_forest(spark: SparkSession, data_dir: str, snapshot: str = STUDY_DATE
     counts = current.agg(*[F.sum(F.col(f"_m_{c}").cast("int")).alias(c) for c in cols]).first()
     todo = sorted([c for c in cols if (counts[c] or 0) > 0 and means[c] is not None], key=lambda c: counts[c])
     prev_change = float("inf")
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         def fit_one(c, frame=current):
             others = [o for o in cols if o != c and means[o] is not None]
             model = Pipeline(stages=[

@@ -1,12 +1,10 @@
 """Continuous publishing of predicted stages into the keyed store.
 
 Scoring output is read as a file stream.  Every micro-batch is reduced to
-one write per member (the greatest ttl, then the greatest value) and merged
-into the store as a new version named after the batch id.  Because the merge
-takes a maximum, repeated rows and late rows change nothing, and a batch
-replayed after a restart finds its version already written and skips it.
-The stream's checkpoint records which files were consumed, so a restart
-neither loses nor repeats input.
+one write per member (the greatest ttl, then the greatest value) and added to
+the store.  Because the merge takes a maximum, repeated rows, late rows and
+batches replayed after a restart change nothing, whichever checkpoint the
+stream runs with.  The checkpoint records which files were consumed.
 """
 
 from __future__ import annotations
@@ -28,25 +26,11 @@ def stage_writes(scored: DataFrame, expiry_seconds: int = WEEK_SECONDS) -> DataF
         S.KEY, F.col("stage").alias("value"), (seconds + F.lit(expiry_seconds)).cast("bigint").alias("ttl"))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merges one micro-batch of writes into the store as version ``batch_id + 2``.
-
-    Version 1 is the starting store; an already complete version is left as it is.
-    """
-    spark = batch.sparkSession
-    target = batch_id + 2
-    if target in store.versions(spark, root):
-        return
-    current = store.read_store(spark, root)
-    merged = store.latest_per_key(current.unionByName(batch.select(S.KEY, "value", "ttl")), ["ttl"])
-    store.write_version(merged, root, target)
-
-
 def run_publish_stream(spark: SparkSession, scored_stream: DataFrame, root: str, checkpoint: str,
                        expiry_seconds: int = WEEK_SECONDS, available_now: bool = True):
     """Starts the publishing stream; with ``available_now`` it stops when the input is drained."""
     writes = stage_writes(scored_stream, expiry_seconds)
-    writer = writes.writeStream.foreachBatch(lambda b, i: merge_batch(b, i, root)) \
+    writer = writes.writeStream.foreachBatch(lambda batch, _: store.merge_changes(batch, root)) \
                    .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
