@@ -70,6 +70,16 @@ def test_only_later_places_lose_a_repeated_passage(spark):
     assert found.columns == ["doc_id", "text", "place", "hash", "n_removed"]
 
 
+def test_every_passage_of_two_sentences_or_more_is_cut(spark):
+    pair = "The ferry left the harbour before the sun was up. Only two of us saw it go. "
+    short = "Up. Down. Left. Right. In. Out. On. Off. Now. Then. Here. There. Gone. "
+    tail = "All of the nine lamps along the pier were lit. So it was. We left. "
+    docs = [(n, f"Text {n} opens. {passage}Text {n} ends.") for n, passage in enumerate([pair, short, tail] * 2)]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))
+    texts = {r.doc_id: (r.text, r.n_removed) for r in found.collect()}
+    assert texts == {n: (text, 0) if n < 3 else (f"Text {n} opens. Text {n} ends.", (2, 13, 3)[n - 3]) for n, text in docs}
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(3)
     for size in (0, 1, 5, 300, 5000):
