@@ -80,18 +80,18 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, folder: str, max_labels: int = 100_000) -> DataFrame:
-    """Documents drawn by how much they read like those labelled good and not toxic.
+    """Documents drawn by how much they read like those labelled good and not toxic; none that reads toxic.
 
     As large a share is kept as is good among the labelled.  At most about ``max_labels`` labelled
-    documents, drawn by hash, stand for good text.
+    documents, drawn by hash, stand for good and for toxic text.
     """
     labels = read(spark, folder, "labels").where("doc_id IS NOT NULL")
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
     count, share = labels.agg(F.count("*"), F.avg(good.cast("int"))).first()
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * max_labels / max(count, 1)
-    chosen = labels.where(good & drawn).select("doc_id", F.lit(True).alias("target")).distinct()
+    chosen = labels.where(drawn).groupBy("doc_id").agg(F.bool_or(good).alias("target"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
     docs = read(spark, folder, "documents").join(F.broadcast(chosen), "doc_id", "left")
-    return resample.resample(docs, share or 0.0)
+    return resample.resample(docs, share or 0.0, unwanted="toxic")
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Two generative models, one of good text and one of the whole corpus, give each
 hashed word n-gram a probability.  A document's weight is the ratio of its
-likelihoods; adding Gumbel noise to the log weights and keeping the largest
-draws documents without replacement in proportion to their weights.
+likelihoods under models that leave the document itself out, brought to one
+text length; adding Gumbel noise to the log weights and keeping the largest
+draws documents without replacement in proportion to their weights.  A few
+words can spoil a long text without moving its likelihood, so texts that hold
+n-grams typical of unwanted ones are found separately and never kept.
 """
 
 from __future__ import annotations
@@ -30,51 +33,79 @@ def gram_buckets(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate([words[a:b], pairs[a:max(a, b - 1)]])
 
 
-def gram_totals(docs: DataFrame, text: str, target: str) -> np.ndarray:
-    """How often each bucket occurs in all texts, and in those whose ``target`` is true."""
+def gram_totals(docs: DataFrame, text: str, target: str, unwanted: str) -> np.ndarray:
+    """How often each bucket occurs in all texts and in those whose ``target`` is true, and how many
+    texts whose ``unwanted`` is true, and false, have it; the last column counts these texts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros((4, BUCKETS + 1), np.int64)
         for batch in batches:
             for piece in slices(batch, text):
-                marked = piece.column(target).to_pylist()
+                marks = zip(piece.column(target).to_pylist(), piece.column(unwanted).to_pylist(), strict=True)
                 found = list(gram_buckets(piece.column(text)))
-                total[0] += np.bincount(np.concatenate(found), minlength=BUCKETS)
-                if any(marked):
-                    good = [f for f, m in zip(found, marked, strict=True) if m]
-                    total[1] += np.bincount(np.concatenate(good), minlength=BUCKETS)
-        for at in range(0, BUCKETS, 1024):
-            yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([x[at:at + 1024]]) for x in total)],
-                                             ["at", "whole", "good"])
-
-    parts = docs.select(text, target).mapInArrow(scan, "at long, whole array<long>, good array<long>")
-    rows = (parts.select("at", F.posexplode(F.arrays_zip("whole", "good")).alias("n", "both"))
+                total[0] += np.bincount(np.concatenate(found), minlength=BUCKETS + 1)
+                for grams, (good, bad) in zip(found, marks, strict=True):
+                    if good:
+                        np.add.at(total[1], grams, 1)
+                    if bad is not None:
+                        total[2 if bad else 3][np.append(np.unique(grams), BUCKETS)] += 1
+        for at in range(0, BUCKETS + 1, 1024):
+            yield pa.RecordBatch.from_arrays([pa.array([at]), *(pa.array([x[at:at + 1024]]) for x in total)], ["at", *names])
+
+    names = ["whole", "good", "bad", "fine"]
+    parts = docs.select(text, target, unwanted).mapInArrow(scan, "at long, " + ", ".join(f"{n} array<long>" for n in names))
+    rows = (parts.select("at", F.posexplode(F.arrays_zip(*names)).alias("n", "all"))
             .groupBy((F.col("at") + F.col("n")).alias("gram"))
-            .agg(F.sum("both.whole").alias("whole"), F.sum("both.good").alias("good")).toPandas())
-    totals = np.zeros((2, BUCKETS))
-    totals[:, rows["gram"]] = rows[["whole", "good"]].to_numpy().T
+            .agg(*(F.sum(f"all.{n}").alias(n) for n in names)).toPandas())
+    totals = np.zeros((4, BUCKETS + 1))
+    totals[:, rows["gram"]] = rows[names].to_numpy().T
     return totals
 
 
-def log_ratios(totals: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
-    """Log of each bucket's probability in good text over that in all text; unseen buckets lean on the whole."""
-    whole = (totals[0] + smoothing) / (totals[0] + smoothing).sum()
-    good = totals[1] + smoothing * BUCKETS * whole
-    return np.log(good / good.sum() / whole)
+def log_ratio(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, sums: np.ndarray, own: bool,
+              words: int = 200, smoothing: float = 1.0) -> float:
+    """Log of a text's probability as good text over that as any text, for ``words`` words like its own.
+
+    The text's own counts are left out of both models (``own``: it was counted as good).  Buckets unseen in
+    good text lean on the whole.
+    """
+    size = counts.sum()
+    if not size:
+        return 0.0
+    whole = (totals[0, grams] - counts + smoothing) / (sums[0] - size + smoothing * BUCKETS)
+    good = (totals[1, grams] - own * counts + smoothing * BUCKETS * whole) / (sums[1] - own * size + smoothing * BUCKETS)
+    return float(np.log(good / whole) @ counts * words / ((size + 1) // 2))
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with ``log_weight``, the log likelihood ratio of the whole text; 0 without words."""
-    docs = docs.drop("log_weight")
-    known = docs.sparkSession.sparkContext.broadcast(ratios)
+def reads_unwanted(grams: np.ndarray, totals: np.ndarray, own: bool | None, least: int = 5, share: float = 0.03,
+                   times: float = 20.0) -> bool:
+    """Whether a text holds an n-gram typical of unwanted ones.
+
+    At least ``least`` other unwanted texts and ``share`` of all have it, ``times`` as often as wanted ones do.
+    """
+    bad, fine = totals[2, grams] - (own is True), totals[3, grams] - (own is False)
+    all_bad, all_fine = totals[2, -1] - (own is True), totals[3, -1] - (own is False)
+    return bool(np.any((bad >= max(least, share * all_bad)) & (bad * all_fine >= times * (fine + 1) * all_bad)))
+
+
+def weigh(docs: DataFrame, totals: np.ndarray, text: str = "text", target: str = "target", unwanted: str = "unwanted") -> DataFrame:
+    """``docs`` with ``log_weight``, 0 without words, and whether the text ``reads_unwanted``."""
+    docs = docs.drop("log_weight", "reads_unwanted")
+    known = docs.sparkSession.sparkContext.broadcast((totals, totals.sum(axis=1)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, sums = known.value
         for batch in batches:
-            weights = [float(known.value[found].sum()) for piece in slices(batch, text)
-                       for found in gram_buckets(piece.column(text))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64())],
-                                             [*batch.schema.names, "log_weight"])
+            weights, flags = [], []
+            for piece in slices(batch, text):
+                marks = zip(piece.column(target).to_pylist(), piece.column(unwanted).to_pylist(), strict=True)
+                for found, (good, bad) in zip(gram_buckets(piece.column(text)), marks, strict=True):
+                    grams, counts = np.unique(found, return_counts=True)
+                    weights.append(log_ratio(grams, counts, totals, sums, bool(good)))
+                    flags.append(reads_unwanted(grams, totals, bad))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64()), pa.array(flags, pa.bool_())],
+                                             [*batch.schema.names, "log_weight", "reads_unwanted"])
 
-    return docs.mapInArrow(scan, extended(docs.schema, "log_weight double"))
+    return docs.mapInArrow(scan, extended(docs.schema, "log_weight double, reads_unwanted boolean"))
 
 
 def cut_for_top(rows: DataFrame, column: str, count: int, fan_out: int = 1024) -> float:
@@ -99,20 +130,22 @@ def cut_for_top(rows: DataFrame, column: str, count: int, fan_out: int = 1024) -
 
 
 def resample(docs: DataFrame, share: float, id: str = "doc_id", text: str = "text", target: str = "target",
-             seed: int = 0) -> DataFrame:
+             unwanted: str | None = None, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``log_weight``, its noisy ``draw`` and whether it is ``kept``.
 
-    ``target`` marks texts of the wanted quality; ``share`` of all rows are kept.  The noise depends on id
-    and text alone, so equal rows share their fate and a repeated run draws the same.  A null text is
-    empty and weighs 0.  Without marked texts all weights are 0 and the draw is uniform.
+    ``target`` marks texts of the wanted quality; ``share`` of all rows are kept.  ``unwanted`` is true for
+    texts known to be unfit, false for those known to be fit and null for others; texts marked true or reading
+    like them are never kept, even if fewer rows than ``share`` remain.  The noise depends on id and text
+    alone, so a repeated run draws the same.  A null text is empty and weighs 0.  Without marked texts all
+    weights are 0 and the draw is uniform.
     """
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    totals = gram_totals(rows, "text", "target")
-    ratios = log_ratios(totals) if totals[1].any() else np.zeros(BUCKETS)
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"),
+                       (F.col(unwanted) if unwanted else F.lit(None)).cast("boolean").alias("unwanted"))
     uniform = (F.pmod(F.xxhash64("id", "text", F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
-    drawn = rows.select("id", "text", uniform.alias("uniform"))
-    drawn = cut_lineage(weigh(drawn, ratios).select("id", "log_weight", (F.col("log_weight") - F.log(-F.log("uniform"))).alias("draw")))
-    total = drawn.count()
-    cut = cut_for_top(drawn, "draw", round(share * total)) if round(share * total) else float("inf")
-    return drawn.select(F.col("id").alias(id), "log_weight", "draw",
-                        (F.col("draw") >= F.lit(cut)).alias("kept") if cut is not None else F.lit(False).alias("kept"))
+    drawn = weigh(rows.withColumn("uniform", uniform), gram_totals(rows, "text", "target", "unwanted"))
+    fit = ~(F.col("reads_unwanted") | F.coalesce("unwanted", F.lit(False)))
+    drawn = cut_lineage(drawn.select("id", "log_weight", (F.col("log_weight") - F.log(-F.log("uniform"))).alias("draw"), fit.alias("fit")))
+    total, left = drawn.agg(F.count("*"), F.count_if("fit")).first()
+    count = min(round(share * total), left)
+    cut = cut_for_top(drawn.where("fit"), "draw", count) if count else float("inf")
+    return drawn.select(F.col("id").alias(id), "log_weight", "draw", (F.col("fit") & (F.col("draw") >= F.lit(cut))).alias("kept"))

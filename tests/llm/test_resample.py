@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from lookback.llm.resample import cut_for_top, resample
@@ -12,6 +13,23 @@ def test_share_is_exact_and_prefers_text_like_the_target(spark):
     assert sum(1 for n in kept if n % 4) > 290
 
 
+def test_long_texts_are_kept_as_often_as_short_ones(spark):
+    rng = np.random.default_rng(5)
+    text = lambda n: " ".join(f"w{k}" for k in rng.zipf(1.3, 3000 if n % 2 else 60) % 5000)
+    rows = [(n, text(n), n < 60) for n in range(400)]
+    kept = [r.doc_id for r in resample(spark.createDataFrame(rows, "doc_id long, text string, target boolean"), 0.5).where("kept").collect()]
+    long, labelled = sum(n % 2 for n in kept), sum(n < 60 for n in kept)
+    assert len(kept) == 200 and 60 < long < 140 and labelled < 50
+
+
+def test_texts_with_words_of_unwanted_ones_are_never_kept(spark):
+    # The texts and the word "vile" in them are made up for this test.
+    rows = [(n, f"a long and calm text about the harbour number n{n} " * 20 + ("vile" if n % 5 == 0 else ""), n % 5 > 0,
+             n % 5 == 0 if n < 100 else None) for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean, toxic boolean")
+    assert {r.doc_id for r in resample(docs, 0.9, unwanted="toxic").where("kept").collect()} == {n for n in range(200) if n % 5}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (None, "", False), (3, "x " * 100_000, None)],
                                  "doc_id long, text string, target boolean")
