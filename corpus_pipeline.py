@@ -24,10 +24,17 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("row"), "row", "left_anti").drop("row")
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without a letter go."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.9) -> DataFrame:
+    """Documents in one of the languages that ``docs`` names; those without a letter go.
+
+    A document goes as well if no language reaches the probability ``least``.  Where no language is named,
+    every document with a letter stays; where too few are named to calibrate the scores, these decide nothing.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return found.where(F.col("score") >= (least if model.calibrated else 0.0)).select(docs.columns)
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

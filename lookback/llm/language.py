@@ -97,12 +97,16 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages, gram weights, their inverse document frequencies and the temperature."""
+    """Learned languages, gram weights, their inverse document frequencies and the temperature.
+
+    Scores are probabilities only if ``calibrated``: too few rows leave none to fit the temperature on.
+    """
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    calibrated: bool = False
 
     def predict(self, text: str | None) -> tuple[str, float]:
         grams, counts = gram_counts(text)
@@ -161,7 +165,7 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: Column
     held = ready[::5] if len(ready) >= 50 else []
     weights = follow_the_leader([r for n, r in enumerate(ready) if n % 5 or not held], len(languages), passes)
     scores = np.array([values @ weights[grams] for grams, values, _ in held]).reshape(len(held), len(languages))
-    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)))
+    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)), bool(held))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
