@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookback.llm import (chat, decontaminate, exact_dedup, language, personal_data, pieces, repeated_passages, resample,
-                          similar_sets)
+from lookback.llm import (chat, decontaminate, exact_dedup, filter_audit, language, personal_data, pieces, quality_rules,
+                          repeated_passages, resample, similar_sets, whitening)
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -108,3 +108,19 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", place), ",").alias("spans"))
+
+
+def rule_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """What rules on words, symbols and repeats say of every document, and whether it is kept."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return quality_rules.screen(docs, quality_rules.fit(docs, read(spark, folder, "labels")))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order they could run in."""
+    return filter_audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen uncorrelated components of every embedding."""
+    return whitening.whiten(read(spark, folder, "embeddings"))

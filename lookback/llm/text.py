@@ -45,11 +45,12 @@ def powers(base: int, size: int) -> np.ndarray:
 
 
 @cache
-def byte_values(seed: int, fold_case: bool) -> np.ndarray:
-    """A random odd 64-bit value for each byte; 0 for white space where words are told apart."""
+def byte_values(seed: int, fold_case: bool, words: bool | None = None) -> np.ndarray:
+    """A random odd 64-bit value for each byte; 0 for white space where ``words`` are told apart, as with folded case."""
     values = np.random.default_rng(seed).integers(0, 2**63, 256, dtype=U64) * U64(2) + U64(1)
     if fold_case:
         values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
+    if fold_case if words is None else words:
         values[list(WHITE_SPACE)] = 0
     return values
 
@@ -77,9 +78,9 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[
         at = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end byte of every word, and the number of the first word of each row."""
-    values, inverse = byte_values(1, True), pow(int(BASE), -1, 2**64)
+    values, inverse = byte_values(1, fold_case, True), pow(int(BASE), -1, 2**64)
     hashes, starts, ends = [], [], []
     at, size = 0, len(data)
     while at < size:
