@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from lookback import spec as S
 from lookback.functions.random import uniform_sql
+from lookback.plans.monitoring import WINDOW_COLUMNS
 from lookback.plans.study import STUDY_FEATURES
 
 _TABLES = [S.profile_table(w) for w in S.WINDOWS]
@@ -465,6 +466,84 @@ def _trend() -> str:
 LEADS_SAVES_TREND_SQL = _trend()
 
 
+_ONE_SCORE = (
+    "one AS (SELECT member_id, snapshot_date_mst_yyyymmdd AS d, min(x) AS x FROM (SELECT member_id, snapshot_date_mst_yyyymmdd, "
+    "CASE WHEN isnan(consumer_score_probablity_to_transact) THEN NULL ELSE consumer_score_probablity_to_transact END AS x "
+    "FROM transact_score) GROUP BY ALL HAVING count(DISTINCT x) = 1)")
+
+STAGE_JOURNEYS_SQL = (
+    f"WITH {_ONE_SCORE}, staged AS (SELECT member_id, d, (x >= 0.2)::INTEGER + (x >= 0.4)::INTEGER + (x >= 0.6)::INTEGER AS stage FROM one), "
+    "numbered AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY d) - row_number() OVER (PARTITION BY member_id, stage "
+    "ORDER BY d) AS island FROM staged), "
+    "runs AS (SELECT member_id, stage, min(d) AS first_date, max(d) AS last_date, count(*) AS dates FROM numbered "
+    "GROUP BY member_id, stage, island) "
+    "SELECT member_id, (row_number() OVER w)::INTEGER AS spell, stage, first_date, last_date, dates, "
+    "lead(stage) OVER w AS next_stage FROM runs WINDOW w AS (PARTITION BY member_id ORDER BY first_date)")
+
+
+def _distinct_days(table: str, columns: list[str]) -> str:
+    """Each member's day once, without those that have different rows."""
+    kept = ", ".join(f"any_value({c}) AS {c}" for c in columns)
+    return (f"SELECT member_id, strptime(snapshot_date_mst_yyyymmdd, '%Y%m%d')::DATE AS d, count(*) AS k, {kept} "
+            f"FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL")
+
+
+SCORE_LEAD_LIFT_SQL = (
+    f"WITH {_ONE_SCORE}, leads AS ({_distinct_days('profile_t007', ['total_leads_submitted'])}), "
+    "m AS (SELECT o.d, o.member_id, o.x, coalesce(l.total_leads_submitted, 0) > 0 AS hit FROM one o LEFT JOIN leads l "
+    "ON l.member_id = o.member_id AND l.d = strptime(o.d, '%Y%m%d')::DATE + 7 WHERE coalesce(l.k, 1) = 1 "
+    "AND strptime(o.d, '%Y%m%d')::DATE + 7 IN (SELECT d FROM leads)), "
+    "r AS (SELECT *, (1 + 10 * (row_number() OVER (PARTITION BY d ORDER BY x DESC, member_id) - 1) "
+    "// count(*) OVER (PARTITION BY d))::INTEGER AS decile, "
+    "avg(hit::INTEGER) OVER (PARTITION BY d) AS share FROM m) "
+    "SELECT d AS snapshot_date, decile, count(*) AS members, avg(x) AS mean_score, count(*) FILTER (WHERE hit) AS converted, "
+    "avg(hit::INTEGER) AS rate, CASE WHEN min(share) > 0 THEN avg(hit::INTEGER) / min(share) END AS lift FROM r GROUP BY d, decile")
+
+
+def _days_of(dates: str, length: int) -> str:
+    """Dates of a table of dates that have all days of their window."""
+    return (f"SELECT a.d FROM (SELECT DISTINCT d FROM {dates}) a JOIN (SELECT DISTINCT d FROM {dates}) b "
+            f"ON b.d BETWEEN a.d - {length - 1} AND a.d GROUP BY a.d HAVING count(*) = {length}")
+
+
+def _rollup() -> str:
+    metrics = ["total_ldp_page_views", "total_searches", "total_leads_submitted"]
+    each = " UNION ALL ".join(
+        f"SELECT e.d, e.member_id, '{m}' AS metric, e.days, e.ties, e.{m} AS expected, w.k, CASE WHEN w.k IS NOT NULL THEN "
+        f"coalesce(w.{m}, 0) END AS stored FROM e LEFT JOIN w ON w.d = e.d AND w.member_id = e.member_id" for m in metrics)
+    sums = ", ".join(f"sum(coalesce(b.{m}, 0)) FILTER (WHERE b.k IS NOT NULL) AS {m}" for m in metrics)
+    return (
+        f"WITH b AS ({_distinct_days('profile_t001', metrics)}), w AS ({_distinct_days('profile_t007', metrics)}), "
+        f"dates AS ({_days_of('b', 7)} INTERSECT SELECT d FROM w), "
+        "members AS (SELECT member_id FROM b UNION SELECT member_id FROM w), "
+        f"e AS (SELECT t.d, m.member_id, count(b.k) AS days, max(b.k) AS ties, {sums} FROM dates t CROSS JOIN members m "
+        "LEFT JOIN b ON b.member_id = m.member_id AND b.d BETWEEN t.d - 6 AND t.d GROUP BY ALL) "
+        "SELECT strftime(d, '%Y%m%d') AS snapshot_date, member_id, metric, expected::BIGINT AS expected, stored::BIGINT AS stored "
+        f"FROM ({each}) WHERE coalesce(ties, 1) = 1 AND coalesce(k, 1) = 1 AND expected IS DISTINCT FROM stored")
+
+
+WINDOW_ROLLUP_CHECK_SQL = _rollup()
+
+
+def _new_window(length: int) -> str:
+    sums, low, high = [[c for c in WINDOW_COLUMNS[4:] if c.startswith(start)] for start in
+                       (("total_", "submitted_"), ("minimum_", "first_"), ("maximum_", "most_recent_"))]
+    how = {c: "sum" for c in sums} | {c: "min" for c in low} | {c: "max" for c in high}
+    types = {c: _DUCK_TYPE.get(t.simpleString(), "TIMESTAMP") for c, t in S.PROFILE_COLUMNS}
+    merged = ", ".join(f"{how[c]}({c})::{types[c]} AS {c}" for c in WINDOW_COLUMNS[4:])
+    return (
+        f"WITH b AS ({_distinct_days('profile_t001', ['ldp_dominant_segment', *WINDOW_COLUMNS[4:]])}), dates AS ({_days_of('b', length)}), "
+        f"r AS (SELECT t.d AS day, b.* FROM dates t JOIN b ON b.d BETWEEN t.d - {length - 1} AND t.d), "
+        "s AS (SELECT day, member_id, trim(ldp_dominant_segment) AS s, sum(coalesce(total_ldp_page_views, 0)) AS n FROM r "
+        "WHERE ldp_dominant_segment IS NOT NULL GROUP BY ALL), "
+        "top AS (SELECT day, member_id, s FROM s QUALIFY row_number() OVER (PARTITION BY day, member_id ORDER BY n DESC, s) = 1) "
+        "SELECT strftime(r.day, '%Y%m%d') AS snapshot_date, r.member_id, count(*)::INTEGER AS active_days, any_value(top.s) AS ldp_dominant_segment, "
+        f"{merged} FROM r LEFT JOIN top ON top.day = r.day AND top.member_id = r.member_id GROUP BY r.day, r.member_id HAVING max(k) = 1")
+
+
+NEW_WINDOW_PROFILE_SQL = _new_window(14)
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL computing the same result."""
     return {
@@ -503,4 +582,8 @@ def reference_queries() -> dict[str, str]:
         "feature_medians": FEATURE_MEDIANS_SQL,
         "dwell_histogram": DWELL_HISTOGRAM_SQL,
         "leads_saves_trend": LEADS_SAVES_TREND_SQL,
+        "stage_journeys": STAGE_JOURNEYS_SQL,
+        "score_lead_lift": SCORE_LEAD_LIFT_SQL,
+        "window_rollup_check": WINDOW_ROLLUP_CHECK_SQL,
+        "new_window_profile": NEW_WINDOW_PROFILE_SQL,
     }
