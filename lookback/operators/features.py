@@ -122,12 +122,13 @@ def clean_window(df: DataFrame, window_days: int, spec: S.FeatureSpec) -> DataFr
     return select_sql(df, exprs)
 
 
-def align_windows(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec) -> DataFrame:
+def align_windows(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec, keep_ambiguous: bool = False) -> DataFrame:
     """Stack the cleaned windows and align them on (member, snapshot) with one aggregation.
 
     Each output row has, per window, the window's features (NULL when the member
     is absent from it) and a presence flag.  Members with two different rows in
-    a window on a date are dropped; exact repeats count once.
+    a window on a date are dropped; exact repeats count once.  With ``keep_ambiguous`` such a
+    member stays, and the window where the rows differ counts as absent.
     """
     stacked: DataFrame | None = None
     for w, df in cleaned.items():
@@ -138,14 +139,15 @@ def align_windows(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec) -> Data
     unique: list[str] = []
     for w in cleaned:
         in_w = f"{_WINDOW} = {int(w)}"
-        aggs.append(f"max(CAST({in_w} AS INT)) AS _present_{w}")
-        aggs.append(f"min(CASE WHEN {in_w} THEN {_FP} END) AS _fp_lo_{w}")
-        aggs.append(f"max(CASE WHEN {in_w} THEN {_FP} END) AS _fp_hi_{w}")
+        low, high = (f"{end}(CASE WHEN {in_w} THEN {_FP} END)" for end in ("min", "max"))
+        aggs.append(f"coalesce(CAST({low} = {high} AS INT), 0) AS _present_{w}" if keep_ambiguous else
+                    f"max(CAST({in_w} AS INT)) AS _present_{w}")
+        aggs += [f"{low} AS _fp_lo_{w}", f"{high} AS _fp_hi_{w}"]
         # Rows of other windows carry NULL here; identical repeats agree, so max is the value.
         aggs += [f"max({_q(c)}) AS {_q(c)}" for c in spec.feature_names(w)]
         unique.append(f"coalesce(_fp_lo_{w} = _fp_hi_{w}, true)")
     return select_sql(stacked, [_q(S.KEY), _q(S.SNAPSHOT)] + aggs,
-                      f"GROUP BY {_q(S.KEY)}, {_q(S.SNAPSHOT)} HAVING {' AND '.join(unique)}")
+                      f"GROUP BY {_q(S.KEY)}, {_q(S.SNAPSHOT)}" + ("" if keep_ambiguous else f" HAVING {' AND '.join(unique)}"))
 
 
 def calendar_columns(snapshot: Column, iso_weekday: bool = False) -> list[Column]:
@@ -215,25 +217,3 @@ def training_matrix(profiles: Mapping[int, DataFrame], snapshots: Iterable[str]
         dates = sorted(set(snapshots))
         profiles = {w: df.where(F.col(S.SNAPSHOT).isin(dates)) for w, df in profiles.items()}
     return build_matrix(profiles, spec)
-
-
-def chained_alignment(cleaned: Mapping[int, DataFrame], spec: S.FeatureSpec) -> DataFrame:
-    """The legacy alignment: a chain of full outer joins, each on the previous window's key.
-
-    Kept to reproduce older outputs; a member missing from a middle window is
-    split over several rows.  Prefer :func:`align_windows`.
-    """
-    joined: DataFrame | None = None
-    prev_key = None
-    for w, df in cleaned.items():
-        s = S.suffix(w)
-        part = df.drop(_FP).withColumnRenamed(S.KEY, f"{S.KEY}_{s}").withColumnRenamed(S.SNAPSHOT, f"{S.SNAPSHOT}_{s}")
-        if joined is None:
-            joined = part
-        else:
-            joined = joined.join(part, joined[prev_key] == part[f"{S.KEY}_{s}"], "full")
-        prev_key = f"{S.KEY}_{s}"
-    assert joined is not None
-    keys = [f"{S.KEY}_{S.suffix(w)}" for w in cleaned]
-    snaps = [f"{S.SNAPSHOT}_{S.suffix(w)}" for w in cleaned]
-    return joined.withColumn(S.KEY, F.coalesce(*keys)).withColumn(S.SNAPSHOT, F.coalesce(*snaps))

@@ -12,12 +12,6 @@ from lookback import spec as S
 from lookback.functions.values import present
 
 
-def snapshot_filter(df: DataFrame, snapshot: str, column: str = S.SNAPSHOT) -> DataFrame:
-    """Rows of one snapshot day; ``2026-02-21...`` and ``20260221`` forms both match."""
-    normalized = F.replace(F.substring(F.col(column), 1, 10), F.lit("-"), F.lit(""))
-    return df.where((F.col(column) == F.lit(snapshot)) | (normalized == F.lit(snapshot)))
-
-
 def date_range_filter(df: DataFrame, column: str, start: str, end: str) -> DataFrame:
     """Rows whose timestamp falls on a day in [start, end], both ends included.
 

@@ -1,11 +1,10 @@
-"""Joins between profiles, scores and predictions."""
+"""Joins between profiles and scores."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lookback import spec as S
 
@@ -17,24 +16,3 @@ def attach_score(profile: DataFrame, scores: DataFrame, keys: Sequence[str] = (S
     skew-join handling rather than landing in one task.
     """
     return profile.join(scores, list(keys), "inner")
-
-
-def pair_windows(left: DataFrame, right: DataFrame, keys: Sequence[str] = (S.KEY, S.SNAPSHOT),
-                 left_suffix: str = "_a", right_suffix: str = "_b") -> DataFrame:
-    """Inner join of two windows; non-key columns get a suffix per side."""
-    keys = list(keys)
-    l = left.select(*keys, *[F.col(c).alias(c + left_suffix) for c in left.columns if c not in keys])
-    r = right.select(*keys, *[F.col(c).alias(c + right_suffix) for c in right.columns if c not in keys])
-    return l.join(r, keys, "inner")
-
-
-def common_member_rows(df: DataFrame, other: DataFrame, key: str = S.KEY) -> DataFrame:
-    """Rows of ``df`` whose member also appears in ``other`` (a semi-join)."""
-    return df.join(other.select(key), key, "left_semi")
-
-
-def align_predictions(truth: DataFrame, predicted: DataFrame, key: str = S.KEY,
-                      actual_col: str = "actual", predicted_col: str = "predicted") -> DataFrame:
-    """Pair true and predicted labels by an explicit row key (not by file position)."""
-    return truth.select(key, F.col(actual_col).alias("actual")).join(
-        predicted.select(key, F.col(predicted_col).alias("predicted")), key, "inner")

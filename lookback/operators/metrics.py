@@ -1,10 +1,10 @@
-"""Classification metrics and candidate ranking."""
+"""Classification metrics."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookback import spec as S
@@ -55,9 +55,3 @@ def class_metrics(confusion: DataFrame, labels: Sequence[str] = S.STAGES) -> Dat
 
 def accuracy(pairs: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     return pairs.agg(F.avg((F.col(actual) == F.col(predicted)).cast("double")).alias("accuracy"))
-
-
-def best_candidate(df: DataFrame, score: str, position: str, by: Sequence[str] = ()) -> DataFrame:
-    """Marks the top row by ``score``; the earliest ``position`` wins ties."""
-    w = Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last(), F.col(position).asc())
-    return df.withColumn("best", F.row_number().over(w) == F.lit(1))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +9,6 @@ from lookback import spec as S
 from lookback.operators.labels import response_dates
 
 
-def union_snapshots(frames: Iterable[DataFrame]) -> DataFrame:
-    """``UNION ALL`` by column name of per-date matrices; duplicates stay."""
-    return reduce(lambda a, b: a.unionByName(b), list(frames))
-
-
 def common_members(a: DataFrame, b: DataFrame, key: str = S.KEY) -> DataFrame:
     """Distinct keys present in both tables (exact text)."""
     return a.select(key).intersect(b.select(key))

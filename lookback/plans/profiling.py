@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.functions.random import uniform
-from lookback.operators.features import distinct_projection
+from lookback.functions.sql import select_sql
+from lookback.functions.values import as_double_or_null
+from lookback.operators.features import align_windows, clean_window, distinct_projection
 from lookback.operators.filters import date_range_filter, require_non_null as drop_rows_with_nulls
-from lookback.operators.joins import pair_windows
 from lookback.operators.quality import partition_row_counts as row_counts_by_partition, repeated_keys
 from lookback.operators.sampling import exact_sample, key_hash_sample
 from lookback.operators.setops import common_members
 from lookback.operators.stats import (
-    adaptive_histogram as variable_width_histogram, approx_quantiles, correlation_matrix, cross_column_correlation,
-    describe_columns, distinct_values, member_means as per_member_means, summary_stats, window_drift as drift,
+    adaptive_histogram as variable_width_histogram, approx_quantiles, correlation_matrix,
+    describe_columns, distinct_values, member_means as per_member_means, pearson, summary_stats, window_drift as drift,
 )
 from lookback.session import run_folder
 from lookback.sources import read_profile, read_profiles, read_scores
@@ -98,28 +99,21 @@ def common_window_members(spark: SparkSession, data_dir: str, window_a: int = 7,
     return common_members(read_profile(spark, data_dir, window_a), read_profile(spark, data_dir, window_b))
 
 
-def _distinct_unambiguous(df: DataFrame) -> DataFrame:
-    """Exact repeats once; members with two different rows on a date left out."""
-    from lookback.operators.features import distinct_projection
-    from lookback.operators.quality import key_row_counts
-    uniq = distinct_projection(df, [S.KEY, S.SNAPSHOT, *S.BEHAVIOUR_COLUMNS])
-    bad = key_row_counts(df).where(F.col("distinct_rows") >= 2).select(S.KEY, S.SNAPSHOT)
-    return uniq.join(bad, [S.KEY, S.SNAPSHOT], "left_anti")
-
-
 def cross_window_correlation(spark: SparkSession, data_dir: str,
                              pairs: Sequence[tuple[int, int]] = ((90, 30), (30, 7), (7, 1))) -> DataFrame:
-    """Per neighbouring window pair and behaviour column: r of the same member and snapshot's values."""
-    cols = list(S.BEHAVIOUR_COLUMNS)
-    out = None
-    for a, b in pairs:
-        left = _distinct_unambiguous(read_profile(spark, data_dir, a))
-        right = _distinct_unambiguous(read_profile(spark, data_dir, b))
-        joined = pair_windows(left.select(S.KEY, S.SNAPSHOT, *cols), right.select(S.KEY, S.SNAPSHOT, *cols))
-        part = cross_column_correlation(joined, [(c, f"{c}_a", f"{c}_b") for c in cols])
-        part = part.select(F.lit(a).alias("window_a"), F.lit(b).alias("window_b"), "column_name", "n", "r")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Per neighbouring window pair and behaviour column: r of the same member and snapshot's values.
+
+    The windows are aligned once and every pair of columns becomes a row of one aggregation, so each table is read
+    once.  Members with different rows in a window on a date are left out of that window's pairs.
+    """
+    cleaned = {w: clean_window(read_profile(spark, data_dir, w), w, S.BEHAVIOUR_SPEC) for w in sorted({w for p in pairs for w in p})}
+    aligned = align_windows(cleaned, S.BEHAVIOUR_SPEC, keep_ambiguous=True)
+    value = lambda c, w: f"CAST(CASE WHEN _present_{w} = 1 THEN {c}_{S.suffix(w)} END AS DOUBLE)"
+    sides = ", ".join(f"{a}, {b}, '{c}', {value(c, a)}, {value(c, b)}" for a, b in pairs for c in S.BEHAVIOUR_COLUMNS)
+    count = len(pairs) * len(S.BEHAVIOUR_COLUMNS)
+    rows = select_sql(aligned, [f"stack({count}, {sides}) AS (window_a, window_b, column_name, x, y)"])
+    x, y = as_double_or_null("x"), as_double_or_null("y")
+    return rows.groupBy("window_a", "window_b", "column_name").agg(F.regr_count(y, x).alias("n"), pearson(x, y).alias("r"))
 
 
 def segment_correlation(spark: SparkSession, data_dir: str, snapshot: str = SEGMENT_DATE) -> DataFrame:

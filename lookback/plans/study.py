@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from lookback import spec as S
 from lookback.functions.random import uniform
 from lookback.functions.values import present
-from lookback.operators.filters import max_scale
+from lookback.operators.features import fill_all, training_matrix
+from lookback.operators.filters import any_window_filter, completeness_filter, max_scale
 from lookback.operators.impute import impute_statistic
 from lookback.operators.joins import attach_score
+from lookback.operators.moments import complete_correlations
 from lookback.operators.rules import stage_by_majority, stage_by_threshold
 from lookback.operators.stats import correlation_matrix, describe_columns, pair_correlation, redundant_pairs
 from lookback.session import run_folder
-from lookback.sources import read_profile, read_scores
+from lookback.sources import read_profile, read_profiles, read_scores
 from lookback.sources.export import write_parquet
 
 STUDY_DATE = "20260215"
@@ -53,6 +55,8 @@ def column_screen(df: DataFrame, columns: Sequence[str], listed: Sequence[str])
     per_col = per_value.groupBy("column_name").agg(
         F.sum(F.when(F.col("v").isNotNull(), F.col("k")).otherwise(F.lit(0))).cast("bigint").alias("present"),
         F.count("v").cast("bigint").alias("distinct_present"))
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    per_col = every.join(per_col, "column_name", "left").fillna(0)
     decision = (F.when(F.col("present") == 0, F.lit("empty"))
                 .when(F.col("distinct_present") == 1, F.lit("constant"))
                 .when(F.col("column_name").isin(list(listed)), F.lit("listed"))
@@ -173,3 +177,22 @@ def rule_grid_class_counts(spark: SparkSession, data_dir: str, snapshot: str = S
     full = counts.groupBy("t1", "t2").agg(F.min("rows").alias("_min"))
     return counts.join(full, ["t1", "t2"]).select("t1", "t2", "stage", "rows",
                                                    (F.col("_min") > 0).alias("all_classes"))
+
+
+def complete_history(spark: SparkSession, data_dir: str, min_present: int = 220) -> DataFrame:
+    """Training rows of for-sale members with at least ``min_present`` values, so a row in every window, NULL as 0."""
+    copies = [f"{name}_{S.suffix(w)}" for name in (S.KEY, S.SNAPSHOT) for w in S.WINDOWS]
+    matrix = training_matrix(read_profiles(spark, data_dir)).drop(*copies)
+    return fill_all(any_window_filter(completeness_filter(matrix, min_present), "ldp_dominant_segment_for_sale"))
+
+
+def complete_history_study(spark: SparkSession, data_dir: str, min_present: int = 220) -> DataFrame:
+    """Correlations of all pairs of window features over members with complete history.
+
+    Stores the rows that are studied, and a description of each feature, under the workspace.
+    """
+    folder, features = run_folder(spark, "studies/complete_history"), S.TRAINING_SPEC.all_feature_names()
+    complete_history(spark, data_dir, min_present).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    describe_columns(rows, features, exact=False).write.parquet(f"{folder}/features")
+    return complete_correlations(rows, features)

@@ -187,15 +187,6 @@ STORE_SCHEMA = T.StructType([
     T.StructField("ttl", T.LongType(), True),
 ])
 
-# Missing becomes 0 in these columns (counts of activity).
-FILL_COLUMNS: tuple[str, ...] = (
-    "total_ldp_page_views", "median_ldp_page_views", "average_ldp_page_views",
-    "total_distinct_listings_viewed", "total_listings_viewed", "total_saved_listings",
-    "total_shared_listings", "total_saved_searches", "total_shared_searches",
-    "total_searches", "median_searches", "average_searches",
-    "total_leads_submitted", "submitted_leads_for_rent", "submitted_leads_for_sale",
-    "submitted_leads_not_for_sale",
-)
 # Dwell columns: missing becomes 0, then values above the cap become the cap.
 CAP_COLUMNS: tuple[str, ...] = (
     "average_ldp_dwell_time_seconds", "total_ldp_dwell_time_seconds", "median_ldp_dwell_time_seconds",
@@ -385,3 +376,6 @@ STUDY_REDUNDANT_COLUMNS: tuple[str, ...] = (
     "average_distinct_listings_viewed", "median_listings_viewed", "average_listings_viewed",
     "submitted_leads_for_rent", "submitted_leads_for_sale", "submitted_leads_not_for_sale",
 )
+
+# The same columns as stored, for comparing windows.
+BEHAVIOUR_SPEC = FeatureSpec(name="behaviour", features=tuple(Feature(c, "plain", c) for c in BEHAVIOUR_COLUMNS), fill_absent=False)
