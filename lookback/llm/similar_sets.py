@@ -6,15 +6,14 @@ rare class, or a combination of two shingles of one frequent class.  A prefix
 is extended until that is certain, so the index misses no link, and shingles
 found in one document only need no entry at all.
 
-Only connectedness is asked for, so within a bucket a few members are compared
-with the others, and pairs that are already connected are passed over.  Parity
-bits of both sets bound their difference from below (the bitmap filter of Sandes,
-Teodoro and Melo); only pairs that pass are verified on the sets themselves.
+Only connectedness is asked for.  The sets of a bucket are first compared with its most
+typical one, which joins nearly all of a group of copies; what is left over is compared with
+the rest of its buckets.  Parity bits of both sets bound their difference from below (the
+bitmap filter of Sandes, Teodoro and Melo); only pairs that pass are verified on the sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,7 +29,7 @@ from lookback.session import cut_lineage
 
 U64 = np.uint64
 FREQUENT = 8
-PARITIES = 256
+PARITIES = 1024
 
 
 def signatures(shingles: np.ndarray, repeated: Bitmap, frequent: Bitmap, percent: int) -> np.ndarray:
@@ -46,7 +45,7 @@ def signatures(shingles: np.ndarray, repeated: Bitmap, frequent: Bitmap, percent
     entries = [rare[:need]]
     need -= len(rare)
     if need > 0:
-        for level in {size.bit_length(), (-(-percent * size // 100)).bit_length()}:
+        for level in range((-(-percent * size // 100)).bit_length(), size.bit_length() + 1):
             classes = max(1, (1 << level) // 16)
             group = (common >> U64(20)) % U64(classes)
             _, first = np.unique(group, return_index=True)
@@ -74,68 +73,76 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 def read_sets(docs: DataFrame, length: int, percent: int, repeated: Bitmap, frequent: Bitmap) -> DataFrame:
     """Per row: ``id``, set size ``n``, a 128-bit ``set_key`` equal for equal sets, and, where the set has index
-    entries, these, the set itself and its parity ``bits``."""
+    entries, these, the set itself, its parity ``bits`` and how many of its shingles are ``odd``, not frequent."""
     known = docs.sparkSession.sparkContext.broadcast((repeated, frequent))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                keys, sizes, entries, sets, bits = [], [], [], [], []
+                keys, sizes, entries, sets, bits, odd = [], [], [], [], [], []
                 for found in shingle_sets(piece.column("text"), length):
                     sizes.append(len(found))
                     keys.append(np.array([found.sum(), mix(found + U64(7)).sum()], U64).tobytes())
-                    index = signatures(found, *known.value, percent)
+                    repeated, frequent = known.value
+                    index = signatures(found, repeated, frequent, percent)
                     entries.append(index.view(np.int64) if len(index) else None)
                     sets.append(found.view(np.int64) if len(index) else None)
                     bits.append(parities(found) if len(index) else None)
+                    odd.append(len(found) - int(frequent.has(found).sum()) if len(index) else None)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                      pa.array(entries, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int64())),
-                     pa.array(bits, pa.list_(pa.int64()))],
-                    ["id", "n", "set_key", "entries", "shingles", "bits"])
+                     pa.array(bits, pa.list_(pa.int64())), pa.array(odd, pa.int32())],
+                    ["id", "n", "set_key", "entries", "shingles", "bits", "odd"])
 
     return docs.mapInArrow(scan, extended(
-        [docs.schema["id"]], "n long, set_key binary, entries array<long>, shingles array<long>, bits array<long>"))
+        [docs.schema["id"]], "n long, set_key binary, entries array<long>, shingles array<long>, bits array<long>, odd int"))
 
 
-def unresolved(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The index entries (``entry``, ``node``) that still hold more than one component, with each node's."""
-    if labels is not None:
-        members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    else:
-        members = members.withColumn("component", F.col("node"))
-    mixed = members.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return cut_lineage(members.join(mixed, "entry", "left_semi"))
+def linked(pairs: DataFrame, sets: DataFrame, percent: int, labels: DataFrame | None = None) -> DataFrame:
+    """``labels`` joined further by those of the ``pairs`` (``a``, ``b``) whose sets are alike."""
+    one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    found = pairs.join(one, "a").join(other, "b").where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b")
+    return components(found if labels is None else found.union(labels))
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``, ``bits``) that have a link.
+    """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``, ``bits``, ``odd``) that have a link.
 
-    Two rounds over a few entries of each set join most of a large group, so that the whole index then
-    has little left to settle.  Each further round compares more members of a bucket with the others.
+    The most typical set of a bucket is the one with the fewest shingles that are not frequent: it lacks the changes
+    that tell the other copies apart.  Two rounds compare it with the others, over a few entries of each set and then
+    over all.  In the buckets that still hold several components, all sets outside the largest are compared with those
+    of other components, after which no link can be missing.
     """
-    one, other = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    ordered, rank = F.array_sort(F.array_distinct("entries")), F.xxhash64("node")
-    unlike = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("pivot.bits")[i])) for i in range(PARITIES // 64))
-    unlike = F.greatest(unlike, F.abs(F.col("n") - F.col("pivot.n")))
-    may_link = unlike * (100 + percent) <= (F.col("n") + F.col("pivot.n")) * (100 - percent)
+    ordered = F.array_sort(F.array_distinct("entries"))
+    index = sets.select("node", "n", "odd", F.posexplode(ordered).alias("place", "entry"))
+    shared = index.groupBy("entry").count().where("count > 1")
+    index = cut_lineage(index.join(shared, "entry", "left_semi"))
+    near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     labels = None
-    for entries, most in ((F.slice(ordered, 1, 4), 16), (ordered, math.inf)):
-        members, pivots = unresolved(sets.select("node", "n", "bits", F.explode(entries).alias("entry")), labels), 1
-        while pivots <= most and not members.isEmpty():
-            chosen = (members.groupBy("entry", F.pmod(rank, F.lit(pivots)).alias("part"))
-                      .agg(F.min(F.struct(rank.alias("rank"), "node", "component", "n", "bits")).alias("pivot"))
-                      .select("entry", "pivot"))
-            pairs = (members.join(chosen, "entry").where("component <> pivot.component").where(may_link)
-                     .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
-            both = F.size(F.array_intersect("set_a", "set_b"))
-            found = (pairs.join(one, "a").join(other, "b")
-                     .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
-            labels = components(found if labels is None else found.union(labels))
-            rest = members.drop("component").join(chosen.select("entry", "pivot.node"), ["entry", "node"], "left_anti")
-            members = unresolved(rest, labels)
-            pivots *= 16
-    return labels if labels is not None else sets.select("node", F.col("node").alias("component")).limit(0)
+    for rows in (index.where("place < 4"), index):
+        typical = rows.groupBy("entry").agg(F.min(F.struct("odd", F.xxhash64("node").alias("rank"), "node", "n")).alias("typical"))
+        pairs = rows.join(typical, "entry").where((F.col("node") != F.col("typical.node")) & near(F.col("n"), F.col("typical.n")))
+        pairs = pairs.select(F.col("node").alias("a"), F.col("typical.node").alias("b")).distinct()
+        if labels is not None:
+            for side in "ab":
+                pairs = pairs.join(labels.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+            pairs = pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
+        labels = linked(pairs, sets, percent, labels)
+    rows = index.join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
+    held = rows.groupBy("entry", "component").agg(F.count("*").alias("n")).groupBy("entry").agg(
+        F.count("*").alias("many"), F.max(F.struct("n", "component"))["component"].alias("largest"))
+    mixed = rows.join(held.where("many > 1"), "entry").join(sets.select("node", "n", "bits"), "node")
+    mixed = cut_lineage(mixed.select("entry", "node", "component", "n", "bits", (F.col("component") == F.col("largest")).alias("main")))
+    left, right = mixed.where("NOT main").alias("left"), mixed.alias("right")
+    unlike = sum(F.bit_count(F.col("left.bits")[i].bitwiseXOR(F.col("right.bits")[i])) for i in range(PARITIES // 64))
+    unlike = F.greatest(unlike, F.abs(F.col("left.n") - F.col("right.n")))
+    may_link = unlike * (100 + percent) <= (F.col("left.n") + F.col("right.n")) * (100 - percent)
+    once = F.col("right.main") | (F.col("left.node") < F.col("right.node"))
+    pairs = left.join(right, F.col("left.entry") == F.col("right.entry")).where((F.col("left.component") != F.col("right.component")) & once & may_link)
+    return linked(pairs.select(F.col("left.node").alias("a"), F.col("right.node").alias("b")), sets, percent, labels)
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
@@ -152,7 +159,7 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     plain = cut_lineage(rows.select("id", "n", "set_key"))
     sets = (rows.where("entries IS NOT NULL").groupBy("set_key")
             .agg(F.first("n").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"),
-                 F.first("bits").alias("bits"))
+                 F.first("bits").alias("bits"), F.first("odd").alias("odd"))
             .withColumn("node", F.monotonically_increasing_id()))
     sets = cut_lineage(sets)
     named = sets.select("set_key", "node").join(linked_sets(sets, percent), "node", "left").select(

@@ -34,7 +34,7 @@ def test_components_of_chains_stars_and_rings(spark):
     assert found == {(n, 100) for n in range(101, 141)} | {(n, 7) for n in range(8, 60)} | {(71, 70), (72, 70)}
 
 
-@pytest.mark.parametrize(("length", "percent"), [(4, 85), (5, 60)])
+@pytest.mark.parametrize(("length", "percent"), [(4, 85), (5, 60), (4, 30)])
 def test_near_copies_equal_brute_force(spark, length, percent):
     words = [f"w{n}" for n in range(60)]
     texts = [(100 + n, " ".join(words[:n % 20] + ["new"] * (n % 3) + words[n % 20 + n % 2:])) for n in range(60)]
@@ -87,3 +87,18 @@ def test_parity_bits_never_exceed_the_difference():
         b = np.union1d(a[size // 7:], rng.integers(0, 2**63, size // 5 + 1, dtype=np.uint64))
         unlike = sum(int(x).bit_count() for x in (parities(a) ^ parities(b)).view(np.uint64))
         assert 0 < unlike <= len(np.setxor1d(a, b))
+
+
+def test_large_groups_of_changed_copies_equal_brute_force(spark):
+    rng = np.random.default_rng(9)
+    base = [[f"{g}w{n}" for n in range(120)] for g in range(3)]
+    texts = []
+    for n in range(240):
+        words = list(base[n % 3])
+        for place in rng.integers(0, 120, rng.integers(0, 6)):
+            words[place] = f"new{rng.integers(0, 40)}"
+        texts.append((n, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = linked(texts, 4, 85)
+    assert 3 < len({group for *_, group in expected}) < 240
+    assert {tuple(r) for r in similar_documents(docs, length=4, percent=85).collect()} == expected
