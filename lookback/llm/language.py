@@ -97,16 +97,12 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages, gram weights, their inverse document frequencies and the temperature.
-
-    Scores are probabilities only if ``calibrated``: too few rows leave none to fit the temperature on.
-    """
+    """Learned languages, gram weights, their inverse document frequencies and the temperature."""
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
-    calibrated: bool = False
 
     def predict(self, text: str | None) -> tuple[str, float]:
         grams, counts = gram_counts(text)
@@ -123,7 +119,8 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: Column
 
     Document frequencies come from every labelled row.  The weights are fitted on a sample of about
     ``max_rows`` rows, shared evenly between the languages and drawn by the hash of ``key`` (by default
-    the text).  Without labelled rows the model knows no language and calls every text undetermined.
+    the text).  A fifth of the sample, or all of it if it is small, sets the temperature.  Without labelled rows
+    the model knows no language and calls every text undetermined.
     """
     rows = docs.where(F.col(label).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).cast("string").alias("label"),
@@ -162,10 +159,11 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: Column
         grams = np.frombuffer(grams, np.uint16).astype(np.int64)
         if len(grams):
             ready.append((grams, tf_idf(grams, np.frombuffer(counts, np.uint32), idf), numbers[name]))
-    held = ready[::5] if len(ready) >= 50 else []
-    weights = follow_the_leader([r for n, r in enumerate(ready) if n % 5 or not held], len(languages), passes)
+    small = len(ready) < 50
+    held = ready if small else ready[::5]
+    weights = follow_the_leader([r for n, r in enumerate(ready) if n % 5 or small], len(languages), passes)
     scores = np.array([values @ weights[grams] for grams, values, _ in held]).reshape(len(held), len(languages))
-    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)), bool(held))
+    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

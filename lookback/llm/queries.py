@@ -29,7 +29,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from a model that never saw the quarter marked ``held_out``."""
     docs = read(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = language.train(docs.where(~held_out), key=F.col("doc_id"))
+    model = language.train(docs.where(~held_out))
     found = language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
 
@@ -83,7 +83,7 @@ def quality_sample(spark: SparkSession, folder: str, max_labels: int = 100_000)
     """Documents drawn by how much they read like those labelled good and not toxic; none that reads toxic.
 
     As large a share is kept as is good among the labelled.  At most about ``max_labels`` labelled
-    documents, drawn by hash, stand for good and for toxic text.
+    documents, drawn by hash, stand for good and for toxic text; none labelled toxic is kept, drawn or not.
     """
     labels = read(spark, folder, "labels").where("doc_id IS NOT NULL")
     good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
@@ -91,7 +91,7 @@ def quality_sample(spark: SparkSession, folder: str, max_labels: int = 100_000)
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * max_labels / max(count, 1)
     chosen = labels.where(drawn).groupBy("doc_id").agg(F.bool_or(good).alias("target"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
     docs = read(spark, folder, "documents").join(F.broadcast(chosen), "doc_id", "left")
-    return resample.resample(docs, share or 0.0, unwanted="toxic")
+    return resample.resample(docs, share or 0.0, unwanted="toxic", excluded=labels.where("toxic = 1"))
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

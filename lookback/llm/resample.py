@@ -130,12 +130,12 @@ def cut_for_top(rows: DataFrame, column: str, count: int, fan_out: int = 1024) -
 
 
 def resample(docs: DataFrame, share: float, id: str = "doc_id", text: str = "text", target: str = "target",
-             unwanted: str | None = None, seed: int = 0) -> DataFrame:
+             unwanted: str | None = None, excluded: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: ``id``, ``log_weight``, its noisy ``draw`` and whether it is ``kept``.
 
     ``target`` marks texts of the wanted quality; ``share`` of all rows are kept.  ``unwanted`` is true for
     texts known to be unfit, false for those known to be fit and null for others; texts marked true or reading
-    like them are never kept, even if fewer rows than ``share`` remain.  The noise depends on id and text
+    like them are never kept, even if fewer rows than ``share`` remain; nor are those whose id is in ``excluded``.  The noise depends on id and text
     alone, so a repeated run draws the same.  A null text is empty and weighs 0.  Without marked texts all
     weights are 0 and the draw is uniform.
     """
@@ -144,7 +144,11 @@ def resample(docs: DataFrame, share: float, id: str = "doc_id", text: str = "tex
     uniform = (F.pmod(F.xxhash64("id", "text", F.lit(seed)), F.lit(2**52)) + 0.5) / 2.0**52
     drawn = weigh(rows.withColumn("uniform", uniform), gram_totals(rows, "text", "target", "unwanted"))
     fit = ~(F.col("reads_unwanted") | F.coalesce("unwanted", F.lit(False)))
-    drawn = cut_lineage(drawn.select("id", "log_weight", (F.col("log_weight") - F.log(-F.log("uniform"))).alias("draw"), fit.alias("fit")))
+    drawn = drawn.select("id", "log_weight", (F.col("log_weight") - F.log(-F.log("uniform"))).alias("draw"), fit.alias("fit"))
+    if excluded is not None:
+        out = excluded.select(F.col(id).alias("id"), F.lit(True).alias("out")).distinct()
+        drawn = drawn.join(out, "id", "left").withColumn("fit", F.col("fit") & F.col("out").isNull()).drop("out")
+    drawn = cut_lineage(drawn)
     total, left = drawn.agg(F.count("*"), F.count_if("fit")).first()
     count = min(round(share * total), left)
     cut = cut_for_top(drawn.where("fit"), "draw", count) if count else float("inf")

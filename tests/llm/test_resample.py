@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from lookback.llm.queries import quality_sample
 from lookback.llm.resample import cut_for_top, resample
 
 
@@ -43,3 +44,10 @@ def test_cut_is_the_value_at_that_rank(spark):
     values = sorted((r.x for r in rows.collect()), reverse=True)
     for count in (1, 2, 777, 4999, 5000):
         assert cut_for_top(rows, "x", count, fan_out=8) == values[count - 1]
+
+
+def test_no_document_labelled_toxic_is_kept_however_few_labels_are_drawn(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    toxic = {r.doc_id for r in spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").collect()}
+    kept = {r.doc_id for r in quality_sample(spark, folder, max_labels=40).where("kept").collect()}
+    assert toxic and kept and not toxic & kept
