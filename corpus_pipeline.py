@@ -14,45 +14,51 @@ from lookback.llm.queries import piece_model, read
 from lookback.session import materialize
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` read from files, with a ``row`` that tells apart rows with one ``doc_id`` and sorts by it first."""
-    return docs.withColumn("row", F.struct("doc_id", "_metadata.file_name", "_metadata.row_index"))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` read from files, and the name of a new column that tells apart rows with one ``doc_id`` and sorts by it first."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    place = docs.metadataColumn("_metadata")
+    return docs.withColumn(name, F.struct("doc_id", place["file_name"].alias("file_name"), place["row_index"].alias("row_index"))), name
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
     """The numbered ``docs`` whose ``row`` is not in ``dropped``."""
-    return docs.join(dropped.select("row"), "row", "left_anti").drop("row")
+    return docs.join(dropped.select(row), row, "left_anti").drop(row)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.9) -> DataFrame:
-    """Documents in one of the languages that ``docs`` names; those without a letter go.
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.5) -> DataFrame:
+    """Documents in one of the languages that ``docs`` names.
 
-    A document goes as well if no language reaches the probability ``least``.  Where no language is named,
-    every document with a letter stays; where too few are named to calibrate the scores, these decide nothing.
+    Those without a letter go, null and empty texts among them, and those where no language reaches the
+    probability ``least``.  Where no language is named, every document with a letter stays.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.where(F.col("score") >= (least if model.calibrated else 0.0)).select(docs.columns)
+    renamed = docs.toDF(*(f"doc_{name}" for name in docs.columns))
+    found = language.identify(renamed, model, text="doc_text")
+    found = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least))
+    return found.select(*(F.col(f"doc_{name}").alias(name) for name in docs.columns))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of those with equal text."""
-    rows = numbered(docs)
-    return without(rows, exact_dedup.duplicate_groups(rows, id="row").where("NOT kept"))
+    """One document of those with equal text but for white space; null and empty texts are equal."""
+    rows, row = numbered(docs)
+    return without(rows, exact_dedup.duplicate_groups(rows, id=row).where("NOT kept"), row)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    rows = numbered(docs)
-    return without(rows, similar_sets.similar_documents(rows, id="row").where("row <> component_id"))
+    """One document of each group of near copies: the one with the smallest id.  Texts without words all stay."""
+    rows, row = numbered(docs)
+    return without(rows, similar_sets.similar_documents(rows, id=row).where(F.col(row) != F.col("component_id")), row)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    rows = numbered(docs)
-    return without(rows, decontaminate.contained_items(rows, read(spark, sf_dir, "benchmark"), id="row"))
+    """Documents that hold no benchmark item; repeated rows go or stay together."""
+    rows, row = numbered(docs)
+    return without(rows, decontaminate.contained_items(rows, read(spark, sf_dir, "benchmark"), id=row), row)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
