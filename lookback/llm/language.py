@@ -97,20 +97,26 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages, gram weights, their inverse document frequencies and the temperature."""
+    """Learned languages, gram weights, their inverse document frequencies and the temperature.
+
+    ``typical`` is the middle one of the best weight sums that labelled texts reach,
+    or 0 where they give no weights, as with a single language.
+    """
 
     languages: list[str]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    typical: float = 0.0
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its probability, and the weight of the evidence for it against that in a typical text."""
         grams, counts = gram_counts(text)
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
-        shares = softmax(tf_idf(grams, counts, self.idf) @ self.weights[grams] / self.temperature)
-        best = int(np.argmax(shares))
-        return self.languages[best], float(shares[best])
+            return UNDETERMINED, 0.0, 0.0
+        sums = tf_idf(grams, counts, self.idf) @ self.weights[grams]
+        best = int(np.argmax(sums))
+        return self.languages[best], float(softmax(sums / self.temperature)[best]), float(sums[best] / self.typical) if self.typical else 1.0
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", key: Column | None = None,
@@ -163,22 +169,25 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: Column
     held = ready if small else ready[::5]
     weights = follow_the_leader([r for n, r in enumerate(ready) if n % 5 or small], len(languages), passes)
     scores = np.array([values @ weights[grams] for grams, values, _ in held]).reshape(len(held), len(languages))
-    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)))
+    typical = float(np.median(scores.max(axis=1))) if held else 0.0
+    return LanguageModel(languages, idf, weights, temperature(scores, np.array([r[2] for r in held], np.int64)), typical)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and its probability ``score``, from the whole text alone.
+    """``docs`` with ``lang_pred``, its probability ``score`` and the ``evidence`` for it, from the whole text alone.
 
-    A null, empty or letterless text gets ``und`` and 0.  Columns of these names are replaced.
+    The evidence is about 1 for a text in a learned language, less for one in several, and about 0 for one that shares
+    nothing with them, whatever its score.  A null, empty or letterless text gets ``und``, 0 and 0.  Columns of
+    these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "evidence")
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [known.value.predict(value.as_py()) for value in batch.column(text)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, pa.array([f[0] for f in found], pa.string()), *(pa.array([f[n] for f in found], pa.float64()) for n in (1, 2))],
+                [*batch.schema.names, "lang_pred", "score", "evidence"])
 
-    return docs.mapInArrow(scan, extended(docs.schema, "lang_pred string, score double"))
+    return docs.mapInArrow(scan, extended(docs.schema, "lang_pred string, score double, evidence double"))

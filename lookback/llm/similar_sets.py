@@ -112,25 +112,17 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets (``node``, ``n``, ``entries``, ``shingles``, ``bits``, ``odd``) that have a link.
 
     The most typical set of a bucket is the one with the fewest shingles that are not frequent: it lacks the changes
-    that tell the other copies apart.  Two rounds compare it with the others, over a few entries of each set and then
-    over all.  In the buckets that still hold several components, all sets outside the largest are compared with those
-    of other components, after which no link can be missing.
+    that tell the other copies apart.  It is compared with all others first.  In the buckets that still hold several
+    components, all sets outside the largest are then compared with those of other components, after which no link
+    can be missing.
     """
-    ordered = F.array_sort(F.array_distinct("entries"))
-    index = sets.select("node", "n", "odd", F.posexplode(ordered).alias("place", "entry"))
+    index = sets.select("node", "n", "odd", F.explode(F.array_distinct("entries")).alias("entry"))
     shared = index.groupBy("entry").count().where("count > 1")
     index = cut_lineage(index.join(shared, "entry", "left_semi"))
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    labels = None
-    for rows in (index.where("place < 4"), index):
-        typical = rows.groupBy("entry").agg(F.min(F.struct("odd", F.xxhash64("node").alias("rank"), "node", "n")).alias("typical"))
-        pairs = rows.join(typical, "entry").where((F.col("node") != F.col("typical.node")) & near(F.col("n"), F.col("typical.n")))
-        pairs = pairs.select(F.col("node").alias("a"), F.col("typical.node").alias("b")).distinct()
-        if labels is not None:
-            for side in "ab":
-                pairs = pairs.join(labels.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-            pairs = pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-        labels = linked(pairs, sets, percent, labels)
+    typical = index.groupBy("entry").agg(F.min(F.struct("odd", F.xxhash64("node").alias("rank"), "node", "n")).alias("typical"))
+    pairs = index.join(typical, "entry").where((F.col("node") != F.col("typical.node")) & near(F.col("n"), F.col("typical.n")))
+    labels = linked(pairs.select(F.col("node").alias("a"), F.col("typical.node").alias("b")), sets, percent)
     rows = index.join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
     held = rows.groupBy("entry", "component").agg(F.count("*").alias("n")).groupBy("entry").agg(
         F.count("*").alias("many"), F.max(F.struct("n", "component"))["component"].alias("largest"))
