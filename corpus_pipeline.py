@@ -28,18 +28,19 @@ def without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
     return docs.join(dropped.select(row), row, "left_anti").drop(row)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.5) -> DataFrame:
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float = 0.05) -> DataFrame:
     """Documents in one of the languages that ``docs`` names.
 
-    Those without a letter go, null and empty texts among them, and those where no language reaches the
-    probability ``least``.  Where no language is named, every document with a letter stays.
+    Those without a letter go, null and empty texts among them, and those that show less than the share ``least``
+    of the evidence for a language that a typical text has.  Texts in two of the languages stay.  Where no language
+    is named, every document with a letter stays.
     """
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     renamed = docs.toDF(*(f"doc_{name}" for name in docs.columns))
     found = language.identify(renamed, model, text="doc_text")
-    found = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least))
+    found = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("evidence") >= least))
     return found.select(*(F.col(f"doc_{name}").alias(name) for name in docs.columns))
 
 
