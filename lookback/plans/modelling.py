@@ -14,8 +14,6 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from lookback.functions.random import uniform
 from lookback.models.classifiers import (
     FAMILIES, StageModel, describe_params, fit, macro_f1_of, metrics_from_counts, pair_counts,
 )
+from lookback.models.clustering import best_clusterings
 from lookback.operators.features import fill_all
 from lookback.operators.filters import mask_windows
 from lookback.operators.sampling import balance_classes
@@ -347,67 +346,30 @@ def behaviour_rows(spark: SparkSession, data_dir: str, snapshot: str = SERVING_D
     return df.select(S.KEY, F.col("ldp_dominant_segment").alias("segment"), *feats)
 
 
-def _kmeans_best(data: DataFrame, k: int, starts: int, seed: int = 0, max_iter: int = 300, tol: float = 1e-4):
-    """Best (lowest cost) of ``starts`` k-means fits."""
-    best = None
-    for s in range(starts):
-        m = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=tol, featuresCol="_fv", solver="row").fit(data)
-        cost = m.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, m)
-    return best
-
-
-def _one_centre_cost(data: DataFrame) -> float:
-    """Sum of squared distances to the mean (k = 1), computed exactly in two passes."""
-    cols = list(S.BEHAVIOUR_COLUMNS)
-    means = data.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    sq = sum(((F.col(c) - F.lit(means[c] or 0.0)) ** 2 for c in cols), F.lit(0.0))
-    return float(data.agg(F.sum(sq)).first()[0] or 0.0)
-
-
 def kmeans_elbow(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE, max_k: int = 9,
                  starts: int = 10) -> DataFrame:
-    """Cost of k = 1..max_k clusters per segment, relative to k = 1."""
+    """Cost of k = 1..max_k clusters per segment, relative to k = 1.  A segment without rows costs 0."""
     rows = behaviour_rows(spark, data_dir, snapshot).where(F.col("segment").isin(list(S.SEGMENTS)))
-    assembled = VectorAssembler(inputCols=list(S.BEHAVIOUR_COLUMNS), outputCol="_fv").transform(rows)
-    data = materialize(assembled, "kmeans_elbow")
+    data = materialize(rows, "kmeans_elbow")
+    found = best_clusterings(data, "segment", S.BEHAVIOUR_COLUMNS, range(1, max_k + 1), starts)
     counts = {r["segment"]: r["count"] for r in data.groupBy("segment").count().collect()}
-    distinct = {r["segment"]: r["count"] for r in
-                data.select("segment", *S.BEHAVIOUR_COLUMNS).distinct().groupBy("segment").count().collect()}
-    base = {seg: _one_centre_cost(data.where(F.col("segment") == seg)) for seg in counts}
-
-    def run(task):
-        seg, k = task
-        part = data.where(F.col("segment") == seg)
-        if k == 1:
-            return seg, k, counts[seg], base[seg]
-        kk = min(k, distinct[seg])
-        if kk < 2:
-            return seg, k, counts[seg], 0.0
-        cost, _ = _kmeans_best(part, kk, starts)
-        return seg, k, counts[seg], float(min(cost, base[seg]))
-
-    tasks = [(seg, k) for seg in sorted(counts) for k in range(1, max_k + 1)]
-    out = parallel(run, tasks, threads=8, light=True)
-    rows_out = [(s, k, n, c, (c / base[s]) if base[s] > 0 else None) for s, k, n, c in out]
-    return spark.createDataFrame(rows_out, "segment string, k int, rows bigint, cost double, relative_cost double")
+    out = []
+    for segment in S.SEGMENTS:
+        costs = [found[segment, k].cost if segment in counts else 0.0 for k in range(1, max_k + 1)]
+        out += [(segment, k, counts.get(segment, 0), cost, cost / costs[0] if costs[0] else None) for k, cost in enumerate(costs, 1)]
+    return spark.createDataFrame(out, "segment string, k int, rows bigint, cost double, relative_cost double")
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, snapshot: str = SERVING_DATE, k: int = 5,
                     starts: int = 10, segment: str = "for sale") -> DataFrame:
     """Assigns each for-sale 30-day profile to one of k behaviour clusters; stores the centres."""
-    rows = behaviour_rows(spark, data_dir, snapshot).where(F.col("segment") == F.lit(segment))
-    data = materialize(VectorAssembler(inputCols=list(S.BEHAVIOUR_COLUMNS), outputCol="_fv").transform(rows),
-                       "kmeans_segments")
-    n = data.select(*S.BEHAVIOUR_COLUMNS).distinct().count()
-    _, model = _kmeans_best(data, max(2, min(k, n)), starts)
-    model.write().save(run_folder(spark, "models/kmeans_segments"))
-    centres = model.clusterCenters()
-    pred = model.transform(data)
-    lit_c = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    vec = F.array(*[F.col(c) for c in S.BEHAVIOUR_COLUMNS])
-    centre = F.element_at(lit_c, F.col("prediction") + 1)
-    dist = F.sqrt(F.aggregate(F.zip_with(vec, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                              lambda acc, v: acc + v))
-    return pred.select(S.KEY, F.col("prediction").cast("int").alias("cluster"), dist.alias("distance"))
+    data = materialize(behaviour_rows(spark, data_dir, snapshot).where(F.col("segment") == segment), "kmeans_segments")
+    found = best_clusterings(data, "segment", S.BEHAVIOUR_COLUMNS, [k], starts, least_move=1e-7)
+    if not found:
+        return spark.createDataFrame([], f"{S.KEY} string, cluster int, distance double")
+    centres = found[segment, k].centres.tolist()
+    spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>").write.parquet(run_folder(spark, "models/kmeans_segments"))
+    vec = F.array(*S.BEHAVIOUR_COLUMNS)
+    apart = [F.aggregate(F.zip_with(vec, F.lit(c), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x) for c in centres]
+    nearest = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(n).alias("n")) for n, d in enumerate(apart)]))
+    return data.select(S.KEY, nearest.alias("m")).select(S.KEY, F.col("m.n").alias("cluster"), F.sqrt("m.d").alias("distance"))
