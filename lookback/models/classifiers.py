@@ -6,7 +6,7 @@ Every family predicts a stage name from a list of feature columns:
 - ``discriminant``: Gaussian classes with one pooled covariance (own estimator);
 - ``knn``: majority of the k nearest training rows (exact, cluster-pruned search);
 - ``tree``, ``bayes`` (Gaussian), ``forest``: Spark ML classifiers;
-- ``boosted``: gradient-boosted trees, one-vs-rest over the stages.
+- ``boosted``: gradient-boosted trees, one for each stage a round (own estimator).
 
 A stored model keeps its family, settings, feature names and stage
 vocabulary next to the fitted stages, and scoring matches features by name.
@@ -15,13 +15,12 @@ vocabulary next to the fitted stages, and scoring matches features by name.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes, OneVsRest, RandomForestClassifier,
+    DecisionTreeClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import array_to_vector
@@ -30,12 +29,12 @@ from pyspark.sql import functions as F
 
 from lookback import spec as S
 from lookback.models import linear, neighbors
+from lookback.models.boosting import Trees, fit_trees, predict_class
 from lookback.session import path_exists
 
 FAMILIES: tuple[str, ...] = ("logistic", "discriminant", "knn", "tree", "bayes", "forest", "boosted")
 
-# Default settings per family.  Boosted trees use fewer, shallower rounds than the
-# largest searched setting (depth 15, 171 rounds, rate 0.396) to keep fits short.
+# Default settings per family.
 DEFAULTS: dict[str, dict] = {
     "logistic": {"reg": "1/n", "max_iter": 500},
     "discriminant": {},
@@ -43,14 +42,18 @@ DEFAULTS: dict[str, dict] = {
     "tree": {"max_depth": 10},
     "bayes": {},
     "forest": {"trees": 50, "max_depth": 10},
-    "boosted": {"rounds": 20, "max_depth": 5, "rate": 0.396},
+    "boosted": {"rounds": 171, "max_depth": 15, "rate": 0.396},
 }
 
 
+def feature_array(features: Sequence[str]) -> F.Column:
+    """The features as an array of doubles (missing values as 0), built from a single SQL expression."""
+    return F.expr(f"array({', '.join(f'coalesce(CAST(`{c}` AS DOUBLE), 0.0)' for c in features)})")
+
+
 def feature_vector(features: Sequence[str]) -> F.Column:
-    """The features as one ML vector (missing values as 0), built from a single SQL expression."""
-    items = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0)" for c in features)
-    return array_to_vector(F.expr(f"array({items})"))
+    """The same as one ML vector."""
+    return array_to_vector(feature_array(features))
 
 
 def label_index(label: str, labels: Sequence[str]) -> F.Column:
@@ -69,6 +72,7 @@ class StageModel:
     linear_params: dict | None = None
     knn_refs: DataFrame | None = None
     knn_index: dict | None = None
+    trees: Trees | None = None
 
     def check_features(self, df: DataFrame) -> None:
         missing = [c for c in self.features if c not in df.columns]
@@ -82,6 +86,8 @@ class StageModel:
         if self.family == "discriminant":
             scores = linear.discriminant_scores(self.linear_params)
             return df.select(*carry, linear.argmax_label(scores, self.labels).alias("predicted"))
+        if self.family == "boosted":
+            return predict_class(df, feature_array(self.features), self.trees, self.labels, carry)
         if self.family == "knn":
             rows = row_ids(df.select(*carry, *self.features), "_qid")
             nn = neighbors.nearest_neighbours(rows, self.knn_refs, self.features, int(self.params.get("k", 5)),
@@ -99,6 +105,8 @@ class StageModel:
             self.pipeline.write().save(f"{path}/pipeline")
         if self.knn_refs is not None:
             self.knn_refs.write.mode("errorifexists").parquet(f"{path}/refs")
+        if self.trees is not None:
+            spark.createDataFrame([(self.trees.packed(),)], "trees binary").write.mode("errorifexists").parquet(f"{path}/trees")
         # Written last: a model counts as stored once this exists.
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
@@ -113,6 +121,8 @@ class StageModel:
             model.pipeline = PipelineModel.load(f"{path}/pipeline")
         if path_exists(spark, f"{path}/refs"):
             model.knn_refs = spark.read.parquet(f"{path}/refs")
+        if path_exists(spark, f"{path}/trees"):
+            model.trees = Trees.unpacked(bytes(spark.read.parquet(f"{path}/trees").first()["trees"]))
         return model
 
 
@@ -141,12 +151,6 @@ def _estimator(family: str, params: dict, n_rows: int, seed: int):
         return RandomForestClassifier(featuresCol="_features", labelCol="_label", maxMemoryInMB=64,
                                       numTrees=int(params.get("trees", 50)),
                                       maxDepth=min(30, int(params.get("max_depth", 10))), seed=seed)
-    if family == "boosted":
-        gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=int(params.get("rounds", 20)),
-                            maxMemoryInMB=64,
-                            maxDepth=min(30, int(params.get("max_depth", 5))),
-                            stepSize=float(params.get("rate", 0.396)), seed=seed)
-        return OneVsRest(classifier=gbt, featuresCol="_features", labelCol="_label", parallelism=4)
     raise ValueError(f"unknown family {family!r}")
 
 
@@ -161,6 +165,9 @@ def fit(family: str, train: DataFrame, features: Sequence[str], label: str = "la
     if family == "discriminant":
         lp = linear.fit_discriminant(rows, features, label, labels)
         return StageModel(family, features, labels, params, linear_params=lp)
+    if family == "boosted":
+        return StageModel(family, features, labels, params,
+                          trees=fit_trees(rows, feature_array(features), label_index(label, labels), len(labels), **params))
     if family == "knn":
         refs = row_ids(rows.select(*features, F.col(label).alias("label")), "_rid")
         index = neighbors.build_index(refs, features)

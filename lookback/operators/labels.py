@@ -51,14 +51,14 @@ def response_dates(survey: DataFrame, before: int = 2, after: int = 2) -> DataFr
 
 
 def attach_labels(matrix: DataFrame, survey: DataFrame, before: int = 2, after: int = 2,
-                  mode: str = "band") -> DataFrame:
+                  mode: str = "band", keep: Iterable[str] = ()) -> DataFrame:
     """Inner band join of matrix rows with survey responses of the same member.
 
     ``band`` (default): every snapshot within ``before`` days before to
     ``after`` days after the response start, both ends included; many to
     many, nothing de-duplicated.  ``before`` / ``after`` modes keep one side
     only; ``nearest`` keeps, per response, the closest snapshot (the earlier
-    one on ties).
+    one on ties).  ``keep`` names further survey columns of the result.
 
     The band becomes an equi-join: each response is expanded to its few
     candidate days, so the join shuffles on (member, snapshot) and never
@@ -76,7 +76,7 @@ def attach_labels(matrix: DataFrame, survey: DataFrame, before: int = 2, after:
         from pyspark.sql import Window
         w = Window.partitionBy("_response").orderBy(F.abs(F.col("_offset")), F.col("_offset"))
         joined = joined.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    return joined.select(*matrix.columns, *S.LABEL_COLUMNS)
+    return joined.select(*matrix.columns, *S.LABEL_COLUMNS, *keep)
 
 
 def surveyed_rows(profiles: dict[int, DataFrame], survey: DataFrame, before: int = 2,

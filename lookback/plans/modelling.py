@@ -23,19 +23,20 @@ from lookback.models.classifiers import (
     FAMILIES, StageModel, describe_params, fit, macro_f1_of, metrics_from_counts, pair_counts,
 )
 from lookback.models.clustering import best_clusterings
-from lookback.operators.features import fill_all
+from lookback.operators.features import build_matrix, fill_all
 from lookback.operators.filters import mask_windows
+from lookback.operators.labels import attach_labels, normalize_survey, surveyed_rows
 from lookback.operators.sampling import balance_classes
 from lookback.plans.matrices import MODEL_FEATURES, label_variant_sets, split_rows, training_feature_snapshot
 from lookback.session import materialize, path_exists, run_folder, workspace_path
-from lookback.sources import read_profile, read_published_stage, store
+from lookback.sources import read_profile, read_profiles, read_published_stage, read_survey_export, store
 from lookback.sources.export import write_csv
 
 SERVING_DATE = "20260221"
 MODEL_NAME = "stage_model_20260224"
 RUN_TIME = 1771920000
 THREADS = 8
-MODEL_FORMAT = 2  # layout of stored models; bump when it changes
+MODEL_FORMAT = 3  # layout of stored models; bump when it changes
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
@@ -113,7 +114,7 @@ def classify_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees, one-vs-rest over the four stages."""
+    """Gradient-boosted trees for the four stages."""
     return classify(spark, data_dir, "boosted")
 
 
@@ -174,7 +175,7 @@ SEARCH_SPACE: tuple[tuple[str, dict], ...] = (
     ("bayes", {}),
     ("forest", {"trees": 50, "max_depth": 10}),
     ("forest", {"trees": 100, "max_depth": 15}),
-    ("boosted", {"rounds": 20, "max_depth": 5, "rate": 0.396}),
+    ("boosted", {"rounds": 171, "max_depth": 15, "rate": 0.396}),
     ("boosted", {"rounds": 40, "max_depth": 3, "rate": 0.2}),
 )
 
@@ -317,16 +318,43 @@ def history_ablation(spark: SparkSession, data_dir: str, family: str = "boosted"
     return spark.createDataFrame(out, "scenario int, visible string, accuracy double, macro_f1 double")
 
 
+def backtest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled matrix row of both surveys, with the day its response began."""
+    survey = normalize_survey(read_survey_export(spark, data_dir).union(read_survey_export(spark, data_dir, "survey_panel")))
+    matrix = build_matrix(surveyed_rows(read_profiles(spark, data_dir), survey), S.TRAINING_SPEC)
+    rows = attach_labels(matrix, survey, keep=["start_date"]).where(F.col("stage_label_1").isin(list(S.STAGES)))
+    return fill_all(rows.select(S.KEY, S.SNAPSHOT, "start_date", *MODEL_FEATURES, F.col("stage_label_1").alias("label")))
+
+
+def split_by_date(rows: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
+    """Rows wholly before ``cut``, and rows wholly from then on of members who have none before."""
+    train = rows.where((F.col(S.SNAPSHOT) < cut) & (F.col("start_date") < cut))
+    test = rows.where((F.col(S.SNAPSHOT) >= cut) & (F.col("start_date") >= cut))
+    return train, test.join(train.select(S.KEY), S.KEY, "left_anti")
+
+
+def stage_model_backtest(spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("20260208", "20260212", "20260216")) -> DataFrame:
+    """For each cut date: how well a model of everything labelled before it predicts members who answer later."""
+    rows = materialize(backtest_rows(spark, data_dir), "backtest")
+
+    def run(cut: str) -> tuple:
+        train, test = split_by_date(rows, cut)
+        sizes = train.count(), test.count()
+        if not all(sizes):
+            return cut, *sizes, None, None
+        counts = pair_counts(fit("boosted", train, MODEL_FEATURES).predict(test, keep=["label"]), "label")
+        right = sum(n for (actual, predicted), n in counts.items() if actual == predicted)
+        return cut, *sizes, right / sizes[1], float(metrics_from_counts(counts)["macro_f1"])
+
+    return spark.createDataFrame(parallel(run, cuts), "cut_date string, train_rows long, test_rows long, accuracy double, macro_f1 double")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
-    """Boosted trees on all labelled rows; features ranked by mean share of impurity gain."""
+    """Boosted trees on all labelled rows; features ranked by their share of all splits' gain."""
     rows = materialize(label_variant_sets(spark, data_dir, [1]).drop("scheme"), "importance")
     model = fit("boosted", rows, MODEL_FEATURES)
-    ovr = model.pipeline.stages[0]
-    per_class = [m.featureImportances.toArray() for m in ovr.models]
-    feats = list(MODEL_FEATURES)
-    avg = [sum(v[i] for v in per_class) / len(per_class) for i in range(len(feats))]
-    total = sum(avg)
-    norm = [a / total if total > 0 else 0.0 for a in avg]
+    feats, gain = list(MODEL_FEATURES), model.trees.gain.tolist()
+    norm = [x / sum(gain) if sum(gain) > 0 else 0.0 for x in gain]
     ranked = sorted(range(len(feats)), key=lambda i: (-norm[i], i))[:top]
     return spark.createDataFrame([(r + 1, feats[i], float(norm[i])) for r, i in enumerate(ranked)],
                                  "rank int, feature string, importance double")

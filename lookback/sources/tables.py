@@ -57,6 +57,6 @@ def read_published_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "published_stage", spec.STORE_SCHEMA)
 
 
-def read_survey_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw survey export, every column as text."""
-    return read_table(spark, data_dir, "survey_export", spec.SURVEY_EXPORT_SCHEMA)
+def read_survey_export(spark: SparkSession, data_dir: str, name: str = "survey_export") -> DataFrame:
+    """The raw export of a survey, every column as text."""
+    return read_table(spark, data_dir, name, spec.SURVEY_EXPORT_SCHEMA)
