@@ -544,6 +544,20 @@ def _new_window(length: int) -> str:
 NEW_WINDOW_PROFILE_SQL = _new_window(14)
 
 
+_LOOKING = (
+    f"{_PRED_CTE}, prof AS (SELECT member_id, any_value(srp_dominant_state) AS state, any_value(srp_dominant_city) AS city, "
+    "any_value(split_part(srp_dominant_zip, '-', 1)) AS zip, any_value(median_ldp_listing_current_price) AS price "
+    "FROM (SELECT DISTINCT * FROM profile_t030 WHERE snapshot_date_mst_yyyymmdd = '20260221') GROUP BY member_id HAVING count(*) = 1), "
+    "looking AS (SELECT prof.*, stage, CASE WHEN NOT isnan(price) THEN price END AS known FROM prof JOIN pred USING (member_id) "
+    f"WHERE stage IN (SELECT stage FROM {_STAGE_ROWS}))")
+MARKET_STAGE_DEMAND_SQL = f"WITH {_LOOKING} " + " UNION ALL ".join(
+    f"SELECT '{level}' AS level, state, {city} AS city, {zip_code} AS zip, count(*) AS members, "
+    + ", ".join(f"count(*) FILTER (WHERE stage = '{s}') AS {s.lower().replace(' ', '_')}" for s in S.STAGES)
+    + f", median(known) AS median_price FROM looking GROUP BY {places}"
+    for level, city, zip_code, places in (("state", "NULL", "NULL", "state"), ("city", "city", "NULL", "state, city"),
+                                          ("zip", "city", "zip", "state, city, zip")))
+
+
 def reference_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL computing the same result."""
     return {
@@ -586,4 +600,5 @@ def reference_queries() -> dict[str, str]:
         "score_lead_lift": SCORE_LEAD_LIFT_SQL,
         "window_rollup_check": WINDOW_ROLLUP_CHECK_SQL,
         "new_window_profile": NEW_WINDOW_PROFILE_SQL,
+        "market_stage_demand": MARKET_STAGE_DEMAND_SQL,
     }

@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from lookback.plans import matrices, modelling, monitoring, profiling, publishing, reference_sql, study
+from lookback.plans import matrices, members, modelling, monitoring, profiling, publishing, reference_sql, study
 from tests.compare import diff, duck_rows
 
 TABLES = ["profile_t001", "profile_t007", "profile_t030", "profile_t060", "profile_t090",
           "survey_export", "transact_score", "scored_stage", "published_stage"]
-MODULES = [matrices, study, profiling, publishing, modelling, monitoring]
+MODULES = [matrices, study, profiling, publishing, modelling, monitoring, members]
 
 
 def job(name):
