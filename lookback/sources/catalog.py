@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lookback import spec as S
-from lookback.session import path_exists, workspace_path
+from lookback.session import list_folders, path_exists, workspace_path
 
 
 def create_database(spark: SparkSession, database: str) -> None:
@@ -26,33 +27,61 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
 
 
-def lay_out_by_snapshot(df: DataFrame, path: str, column: str = S.SNAPSHOT) -> str:
-    """Stores a table as Parquet folders per snapshot date (``column=value``), once.
+def date_states(df: DataFrame, column: str = S.SNAPSHOT) -> dict[str, str]:
+    """For each date a digest of the files that hold its rows: their paths, sizes and times of change.
 
-    A complete layout already at ``path`` is reused, so repeating the call
-    changes nothing.  A date with many rows is spread over several tasks.
+    Reads only the date column.  Rows without a date belong to no partition and are left out.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return path
-    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
-    return path
+    files = df.where(F.col(column).isNotNull()).select(
+        F.col(column).alias("date"), "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    stamp = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    rows = files.groupBy("date").agg(F.count("*").alias("n"), F.sum(stamp).alias("s")).collect()
+    return {r.date: hashlib.sha1(f"{r.n}:{r.s}".encode()).hexdigest()[:12] for r in rows}
 
 
-def register_partitioned(spark: SparkSession, database: str, table: str, location: str,
+def lay_out_by_snapshot(df: DataFrame, root: str, column: str = S.SNAPSHOT) -> dict[str, str]:
+    """The folder under ``root`` that holds each date's rows; only dates that are new or changed are written.
+
+    A date with many rows is spread over several tasks.  Earlier states of a date stay as they are, so that tables
+    registered on them keep their rows.
+    """
+    spark, states = df.sparkSession, date_states(df, column)
+    stored = {}
+    for run in list_folders(spark, root):
+        if path_exists(spark, f"{root}/{run}/_SUCCESS"):
+            for state in list_folders(spark, f"{root}/{run}"):
+                for date in list_folders(spark, f"{root}/{run}/{state}"):
+                    stored[date.split("=", 1)[1], state.split("=", 1)[1]] = f"{root}/{run}/{state}/{date}"
+    missing = [(date, state) for date, state in states.items() if (date, state) not in stored]
+    if missing:
+        run = f"{root}/{uuid.uuid4().hex[:12]}"
+        table = spark.createDataFrame(missing, f"`{column}` string, _state string")
+        rows = df.where(F.col(column).isin([date for date, _ in missing])).join(F.broadcast(table), column)
+        rows.hint("rebalance", column).write.partitionBy("_state", column).parquet(run)
+        stored |= {(date, state): f"{run}/_state={state}/{column}={date}" for date, state in missing}
+    return {date: stored[date, state] for date, state in states.items()}
+
+
+def register_partitioned(spark: SparkSession, database: str, table: str, root: str, folders: Mapping[str, str],
                          schema: T.StructType, partition_column: str = S.SNAPSHOT) -> None:
-    """Declares an external Parquet table partitioned by ``partition_column`` and discovers partitions.
+    """Declares an external Parquet table under ``root`` whose partitions lie in the given folders.
 
     The partition column is declared as text, so ``20260221`` never turns into
-    a number.  ``CREATE TABLE IF NOT EXISTS`` plus partition recovery makes a
-    second registration a no-op.
+    a number.  Registering the same partitions again changes nothing; a date
+    whose rows were stored anew moves to its new folder.
     """
     data_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
                           if f.name != partition_column)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({data_cols}, `{partition_column}` string) "
-        f"USING parquet PARTITIONED BY (`{partition_column}`) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
+        f"USING parquet PARTITIONED BY (`{partition_column}`) LOCATION '{root}'")
+    known = set(partitions(spark, database, table))
+    place = lambda date: f"PARTITION (`{partition_column}` = '{date}')"
+    added = " ".join(f"{place(date)} LOCATION '{folder}'" for date, folder in sorted(folders.items()) if date not in known)
+    if added:
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD IF NOT EXISTS {added}")
+    for date in known & set(folders):
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` {place(date)} SET LOCATION '{folders[date]}'")
 
 
 def partitions(spark: SparkSession, database: str, table: str) -> list[str]:
@@ -79,15 +108,16 @@ def register_partitioned_tables(spark: SparkSession, profiles: Mapping[int, Data
     registered partition.  Row counts come from one grouped scan of each
     registered table, reading only the partition column.  Without a
     ``database`` the namespace is named after the input files and their state, so the
-    same inputs always land in the same tables, and changed or new files in new ones.
+    same inputs always land in the same tables, and changed or new files in new ones.  Tables share the
+    stored rows of the dates that they have in common.
     """
     database = database or f"lookback_profiles_{source_tag(profiles.values())}"
     create_database(spark, database)
     out = None
     for w, df in profiles.items():
         name = S.profile_table(w)
-        location = lay_out_by_snapshot(df, workspace_path(spark, "tables", "partitioned", database, name))
-        register_partitioned(spark, database, name, location, S.PROFILE_SCHEMA)
+        root = workspace_path(spark, "tables", "partitioned", name)
+        register_partitioned(spark, database, name, root, lay_out_by_snapshot(df, root), S.PROFILE_SCHEMA)
         found = partitions(spark, database, name)
         counts = spark.table(f"`{database}`.`{name}`").groupBy(S.SNAPSHOT).agg(F.count(F.lit(1)).alias("row_count"))
         counts = counts.where(F.col(S.SNAPSHOT).isin(found))
