@@ -74,11 +74,13 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
                     item_text: str = "text", length: int = 5, threshold: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``threshold`` of the distinct shingles.
 
-    Gives ``id``, ``item_id``, ``n_item`` and ``n_shared``.  Shingles are runs of ``length`` words; a text
-    with fewer words is one shingle and matches only another such text.  Null and empty texts match
+    Gives ``id``, ``item_id``, ``n_item`` and ``n_shared``.  Shingles are runs of ``length`` words; an item
+    with fewer words is one shingle, found wherever its words stand in a row.  Null and empty texts match
     nothing; rows without an id are left out.  Repeated documents or items give their pair once.
     """
     parts = cut_lineage(item_shingles(items, item_id, item_text, length, threshold).distinct())
+    n_words = F.size(F.split("words", " "))
+    lengths = [length, *(r[0] for r in parts.where(n_words < length).select(n_words).distinct().collect())]
     context = docs.sparkSession.sparkContext
     sketched, known = (context.broadcast(holding(rows, "hash")) for rows in (parts.where("in_sketch"), parts))
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.col(id).isNotNull())
@@ -88,11 +90,12 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids, hashes, texts = [], [], []
-                for row, found, words in shingle_texts(piece.column("text"), length, known.value.has):
-                    if sketched.value.has(found).any():
-                        ids += [row] * len(found)
-                        hashes.append(found)
-                        texts += words()
+                for size in lengths:
+                    for row, found, words in shingle_texts(piece.column("text"), size, known.value.has):
+                        if sketched.value.has(found).any():
+                            ids += [row] * len(found)
+                            hashes.append(found)
+                            texts += words()
                 if ids:
                     yield pa.RecordBatch.from_arrays(
                         [piece.column("id").take(pa.array(ids)), pa.array(np.concatenate(hashes).view(np.int64)),

@@ -46,17 +46,18 @@ def test_near_copies_equal_brute_force(spark, length, percent):
 
 
 def test_leaks_equal_brute_force(spark):
-    items = [(1, "a b c d e f g h i j k l"), (2, "short item"), (3, None), (4, ""), (5, "A b c d e f g x"), (None, "p q r s t u")]
+    items = [(1, "a b c d e f g h i j k l"), (2, "short item"), (3, None), (4, ""), (5, "A b c d e f g x"), (None, "p q r s t u"),
+             (6, "f7\t F8 f9"), (7, "f9 f8"), (8, "short")]
     filler = " ".join(f"f{n}" for n in range(3000))
     docs = [(1, f"{filler} a b c d e f g h i j k l {filler}"), (2, "short item"), (3, f"{filler} short item"), (4, None), (5, ""),
             (6, f"{filler} a b c d e f g {filler}"), (7, "A B c d e f g\nh i j k"), (8, filler), (None, "a b c d e f g h i j k l")]
     docs += docs[:1]
     expected = {(d, i) for d, text in docs for i, item in items if d and i and (s := shingle_set(item, 5))
-                and len(s & shingle_set(text, 5)) >= 0.8 * len(s)}
+                and len(s & shingle_set(text, min(5, len(item.split())))) >= 0.8 * len(s)}
     found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
                             spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
-    assert {(1, 1), (2, 2), (7, 1)} <= expected and (3, 2) not in expected
+    assert {(1, 1), (2, 2), (7, 1)} | {(3, 2), (3, 6), (8, 6), (2, 8)} <= expected and (8, 7) not in expected
 
 
 def test_only_later_places_lose_a_repeated_passage(spark):
