@@ -235,6 +235,26 @@ def test_exact_knn_matches_brute_force(spark):
         assert got[f"q{i}"] == {f"r{j}" for j in np.argsort(d)[:5]}
 
 
+def test_neighbours_in_several_blocks_and_among_copies(spark, monkeypatch):
+    from lookback.models import neighbors
+    monkeypatch.setattr(neighbors, "BLOCK", 64)
+    rng = np.random.default_rng(4)
+    # Far from zero, where squares lose digits; every third row is a copy of the row before it.
+    refs = 1e6 + rng.integers(0, 9, size=(900, 3)) + rng.random((900, 3)).round(2)
+    refs[2::3] = refs[1::3]
+    refs[600:700] = refs[600]
+    queries = np.vstack([1e6 + 9 * rng.random((150, 3)), refs[600:601], np.zeros((1, 3))])
+    table = lambda rows: spark.createDataFrame([(n, *map(float, v)) for n, v in enumerate(rows)], "id long, a double, b double, c double")
+    got = {}
+    for r in neighbors.nearest_neighbours(table(queries).withColumnRenamed("id", "q"), table(refs).withColumnRenamed("id", "r"), "abc", 5, "q", "r").collect():
+        got.setdefault(r.q, {})[r["rank"]] = r.r, r.distance
+    for n, q in enumerate(queries):
+        apart = np.sqrt(((refs - q) ** 2).cumsum(axis=1)[:, -1])
+        want = np.lexsort((np.arange(len(refs)), apart))[:5]
+        assert [got[n][k][0] for k in range(1, 6)] == want.tolist()
+        assert [got[n][k][1] for k in range(1, 6)] == apart[want].tolist()
+
+
 def test_discriminant_matches_numpy(spark):
     from lookback.models.linear import fit_discriminant
     rng = np.random.default_rng(5)
