@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from lookback.models.boosting import Trees, grow
+from pyspark.sql import functions as F
+
+from lookback.models.boosting import Trees, fit_trees, grow
 
 
 def test_classes_are_learned_and_runs_are_equal():
@@ -20,3 +22,22 @@ def test_classes_are_learned_and_runs_are_equal():
 def test_rows_without_differences():
     trees = grow(np.zeros((5, 2)), np.array([1, 1, 1, 0, 1]), 4, rounds=3)
     assert trees.scores(np.array([[7.0, -1.0]])).argmax() == 1
+
+
+def test_rows_of_all_parts_take_part(spark):
+    # Each class has a value of its own; one class has a single row, which any sample could miss.
+    rows = spark.range(1201).select(F.when(F.col("id") < 1200, F.col("id") % 3).otherwise(3).alias("y"), (F.col("id") % 7).alias("noise"))
+    x = F.array(F.col("y").cast("double") * 5, F.col("noise").cast("double"))
+    trees = fit_trees(rows, x, F.col("y"), 4, part_rows=400, rounds=5, max_depth=3)
+    assert trees.roots.shape == (4 * 5, 4)
+    assert np.isclose(np.exp(trees.prior[:3]).sum(), 1, atol=0.02) and trees.prior[3] > np.log(1 / 420)
+    assert trees.scores(np.array([[0.0, 1.0], [5.0, 1.0], [10.0, 1.0]])).argmax(axis=1).tolist() == [0, 1, 2]
+    again = fit_trees(rows.repartition(5), x, F.col("y"), 4, part_rows=400, rounds=5, max_depth=3)
+    assert np.array_equal(trees.value, again.value) and np.array_equal(trees.place, again.place)
+
+
+def test_mean_of_trees():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(200, 3))
+    many = [grow(x[n::2], (x[n::2, 0] > 0).astype(int), 2, rounds=4) for n in range(2)]
+    assert np.allclose(Trees.mean(many).scores(x), (many[0].scores(x) + many[1].scores(x)) / 2)
