@@ -18,6 +18,7 @@ from lookback.llm.text import U64, WHITE_SPACE, extended, mix, shingles, slices,
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
+STEPS = 100_000
 
 
 def repeated_words(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -134,32 +135,38 @@ def fixed_rules(stats: np.ndarray) -> np.ndarray:
     return (words < 50) | (repeats * 100 > words * 50)
 
 
-def limit(good: np.ndarray, bad: np.ndarray, loss: float) -> float:
-    """How odd a text may be, so that most bad ones exceed it and at most ``loss`` of the good ones do."""
+def limit(good: np.ndarray, bad: np.ndarray, loss: float, n_good: np.ndarray | None = None, n_bad: np.ndarray | None = None) -> float:
+    """How odd a text may be, so that most bad ones exceed it and at most ``loss`` of the good ones do.
+
+    ``n_good`` and ``n_bad`` say how many texts each value stands for.
+    """
+    def share_from(values: np.ndarray, n: np.ndarray | None) -> np.ndarray:
+        order = values.argsort()
+        below = np.append(0, np.cumsum(np.ones(len(values)) if n is None else n[order]))
+        return 1 - below[np.searchsorted(values[order], places)] / max(1, below[-1])
+
     places = np.unique(bad)
-    good = np.sort(good)
-    lost = 1 - np.searchsorted(good, places) / max(1, len(good))
-    caught = 1 - np.searchsorted(np.sort(bad), places) / max(1, len(bad))
+    lost, caught = share_from(good, n_good), share_from(bad, n_bad)
     gain = np.where(lost <= loss, caught - lost, -1.0)
     if not len(places) or gain.max() <= 0:
         return np.inf
     place = places[int(gain.argmax())]
-    below = good[:np.searchsorted(good, place)]
-    return float((place + below[-1]) / 2) if len(below) else float(np.nextafter(place, 0))
+    below = good[good < place]
+    return float((place + below.max()) / 2) if len(below) else float(np.nextafter(place, 0))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", max_labels: int = 20_000, trees: int = 200,
-        sample: int = 32, loss: float = 0.005, seed: int = 1) -> Screen:
-    """A screen from at most about ``max_labels`` texts with a ``quality`` of 1 or 0 in ``labels``, drawn by a hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", trees: int = 200, sample: int = 32,
+        loss: float = 0.005, seed: int = 1) -> Screen:
+    """A screen from all texts with a ``quality`` of 1 or 0 in ``labels``.
 
-    The forest sees all of them without their labels; these only set how odd a text may be, losing at most the share
-    ``loss`` of the good ones that pass the fixed rules.  Trees over small samples keep odd texts of one kind from hiding
-    each other.  Of several labels of one text the greater counts.
+    The forest doesn't see the labels; these only set how odd a text may be, losing at most the share ``loss`` of the good
+    ones that pass the fixed rules.  All labelled texts count for that, with their oddness in steps of 1 / ``STEPS``.
+    Each tree of an isolation forest splits few rows, here drawn from all labelled texts by a hash of their id, which keeps
+    odd texts of one kind from hiding each other.  Of several labels of one text the greater counts.
     """
     marks = labels.where(F.col(id).isNotNull() & F.col("quality").isin(0, 1))
-    drawn = F.pmod(F.xxhash64(id), F.lit(1_000_003)) < 1_000_003 * max_labels / max(marks.count(), 1)
-    marks = marks.where(drawn).groupBy(F.col(id).alias("id")).agg(F.max("quality").alias("quality"))
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(marks), "id")
+    marks = marks.groupBy(F.col(id).alias("id")).agg(F.max("quality").alias("quality"))
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(marks, "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,15 +174,26 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
                 yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("quality"), pa.array(list(statistics(piece.column("text"))))],
                                                  ["id", "quality", "stats"])
 
-    schema = extended([rows.schema["id"], rows.schema["quality"]], "stats array<long>")
-    found = rows.mapInArrow(count, schema).orderBy("id", "stats").collect()
-    good = np.array([r.quality == 1 for r in found], bool)
-    if good.all() or not good.any():
-        return Screen(None, np.inf)
-    stats = np.array([r.stats for r in found])
-    forest = grow(shares(stats), trees, sample, seed)
-    odd, passed = forest.odd(shares(stats)), ~fixed_rules(stats)
-    return Screen(forest, limit(odd[good & passed], odd[~good & passed], loss))
+    counted = rows.mapInArrow(count, extended([rows.schema["id"], rows.schema["quality"]], "stats array<long>")).persist()
+    try:
+        if counted.select("quality").distinct().count() < 2:
+            return Screen(None, np.inf)
+        drawn = counted.orderBy(F.xxhash64("id"), "id", "stats").limit(trees * sample).orderBy("id", "stats").select("stats").collect()
+        forest = grow(shares(np.array([r.stats for r in drawn])), trees, sample, seed)
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    stats = batch.column("stats").flatten().to_numpy().reshape(len(batch), -1)
+                    passed = pa.array(~fixed_rules(stats))
+                    yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(forest.odd(shares(stats)))], ["quality", "odd"]).filter(passed)
+
+        judged = counted.mapInArrow(judge, extended([rows.schema["quality"]], "odd double"))
+        found = judged.groupBy("quality", F.floor(F.col("odd") * STEPS)).agg(F.min("odd").alias("odd"), F.count("*").alias("n")).collect()
+    finally:
+        counted.unpersist()
+    (good, n_good), (bad, n_bad) = (np.array([(r.odd, r.n) for r in found if r.quality == q], float).reshape(-1, 2).T for q in (1, 0))
+    return Screen(forest, limit(good, bad, loss, n_good, n_bad))
 
 
 def screen(docs: DataFrame, model: Screen, text: str = "text") -> DataFrame:

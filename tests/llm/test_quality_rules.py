@@ -52,3 +52,14 @@ def test_limit_spares_good_texts():
     assert limit(np.array([0.1, 0.2]), np.array([]), 0.1) == np.inf
     assert limit(np.array([0.5] * 9), np.array([0.5, 0.4]), 0.1) == np.inf
     assert 0.2 < limit(np.array([0.1, 0.2]), np.array([0.6, 0.7]), 0.1) < 0.6
+
+
+def test_every_labelled_text_sets_the_limit(spark):
+    # Made-up words; one text in ten has symbols, few enough that good and bad texts overlap.
+    words = "transform(sequence(1, 60), n -> concat(left(md5(concat(id, ':', n)), 1 + hash(id, n) % 4 + 4), if(id % 10 = 0 and n % 20 = 0, '$', '')))"
+    docs = spark.range(24_000).selectExpr("id doc_id", f"array_join({words}, ' ') text")
+    model = fit(docs, docs.selectExpr("doc_id", "int(doc_id % 10 > 0) quality"), trees=20)
+    found = screen(docs, model).where("not base_failed").select("doc_id", "odd").toArrow()
+    bad = found["doc_id"].to_numpy() % 10 == 0
+    odd = found["odd"].to_numpy()
+    assert len(odd) > 20_000 and abs(model.most - limit(odd[~bad], odd[bad], 0.005)) < 1e-5
