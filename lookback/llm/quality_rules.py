@@ -155,26 +155,34 @@ def limit(good: np.ndarray, bad: np.ndarray, loss: float, n_good: np.ndarray | N
     return float((place + below.max()) / 2) if len(below) else float(np.nextafter(place, 0))
 
 
-def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", trees: int = 200, sample: int = 32,
-        loss: float = 0.005, seed: int = 1) -> Screen:
-    """A screen from all texts with a ``quality`` of 1 or 0 in ``labels``.
+def labelled_counts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id``, ``quality`` and the counts of ``STATISTICS`` (``stats``) of every text with a ``quality`` of 1 or 0 in ``labels``.
 
-    The forest doesn't see the labels; these only set how odd a text may be, losing at most the share ``loss`` of the good
-    ones that pass the fixed rules.  All labelled texts count for that, with their oddness in steps of 1 / ``STEPS``.
-    Each tree of an isolation forest splits few rows, here drawn from all labelled texts by a hash of their id, which keeps
-    odd texts of one kind from hiding each other.  Of several labels of one text the greater counts.
+    Texts are counted where they are read, so only their counts move to the labels.  Of several labels of one text the
+    greater counts.
     """
     marks = labels.where(F.col(id).isNotNull() & F.col("quality").isin(0, 1))
     marks = marks.groupBy(F.col(id).alias("id")).agg(F.max("quality").alias("quality"))
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(marks, "id")
+    rows = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("quality"), pa.array(list(statistics(piece.column("text"))))],
-                                                 ["id", "quality", "stats"])
+                yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(list(statistics(piece.column("text"))))], ["id", "stats"])
+
+    return rows.mapInArrow(count, extended([rows.schema["id"]], "stats array<long>")).join(marks, "id").select("id", "quality", "stats")
+
 
-    counted = rows.mapInArrow(count, extended([rows.schema["id"], rows.schema["quality"]], "stats array<long>")).persist()
+def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", trees: int = 200, sample: int = 32,
+        loss: float = 0.005, seed: int = 1) -> Screen:
+    """A screen from all texts with a ``quality`` of 1 or 0 in ``labels``.
+
+    The forest doesn't see the labels; these only set how odd a text may be, losing at most the share ``loss`` of the good
+    ones that pass the fixed rules.  All labelled texts count for that, with their oddness in steps of 1 / ``STEPS``.
+    Each tree of an isolation forest splits few rows, here drawn from all labelled texts by a hash of their id, which keeps
+    odd texts of one kind from hiding each other.
+    """
+    counted = labelled_counts(docs, labels, id, text).persist()
     try:
         if counted.select("quality").distinct().count() < 2:
             return Screen(None, np.inf)
@@ -188,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
                     passed = pa.array(~fixed_rules(stats))
                     yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(forest.odd(shares(stats)))], ["quality", "odd"]).filter(passed)
 
-        judged = counted.mapInArrow(judge, extended([rows.schema["quality"]], "odd double"))
+        judged = counted.mapInArrow(judge, extended([counted.schema["quality"]], "odd double"))
         found = judged.groupBy("quality", F.floor(F.col("odd") * STEPS)).agg(F.min("odd").alias("odd"), F.count("*").alias("n")).collect()
     finally:
         counted.unpersist()

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from lookback.llm.quality_rules import fit, limit, screen, statistics
+from lookback.llm.quality_rules import fit, labelled_counts, limit, screen, statistics
 
 
 def counted(text):
@@ -63,3 +63,14 @@ def test_every_labelled_text_sets_the_limit(spark):
     bad = found["doc_id"].to_numpy() % 10 == 0
     odd = found["odd"].to_numpy()
     assert len(odd) > 20_000 and abs(model.most - limit(odd[~bad], odd[bad], 0.005)) < 1e-5
+
+
+def test_texts_are_counted_before_they_meet_their_labels(spark):
+    docs = spark.createDataFrame([(1, "a b $"), (2, None), (3, "A"), (3, "A"), (None, "b")], "doc_id long, text string")
+    marks = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (4, 1), (None, 1)], "doc_id long, quality int")
+    found = labelled_counts(docs, marks)
+    assert sorted((r.id, r.quality, r.stats) for r in found.collect()) == [
+        (1, 1, counted("a b $")), (2, 0, counted(None)), (3, 1, counted("A")), (3, 1, counted("A"))]
+    # The plan lists a join above its inputs: counting below it keeps whole texts out of the shuffle.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")
