@@ -41,3 +41,14 @@ def test_mean_of_trees():
     x = rng.normal(size=(200, 3))
     many = [grow(x[n::2], (x[n::2, 0] > 0).astype(int), 2, rounds=4) for n in range(2)]
     assert np.allclose(Trees.mean(many).scores(x), (many[0].scores(x) + many[1].scores(x)) / 2)
+
+
+def test_order_of_rows_and_mirrored_columns_change_nothing():
+    rng = np.random.default_rng(8)
+    x = (rng.normal(size=(400, 3)) * 3).round()
+    y, mixed = (x[:, 0] + 3 * rng.normal(size=400) > 0).astype(int), rng.permutation(400)
+    # The last three columns split the rows as the first three do, so the first of equal splits is taken.
+    both = np.hstack([x, -x])
+    trees, again = grow(both, y, 2, rounds=30), grow(both[mixed], y[mixed], 2, rounds=30)
+    assert trees.column.max() == 2
+    assert np.array_equal(trees.column, again.column) and np.array_equal(trees.value, again.value)
