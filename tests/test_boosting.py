@@ -4,7 +4,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from lookback.models.boosting import Trees, fit_trees, grow
+from lookback.models.boosting import Cuts, Trees, fit_trees, grow
 
 
 def test_classes_are_learned_and_runs_are_equal():
@@ -52,3 +52,29 @@ def test_order_of_rows_and_mirrored_columns_change_nothing():
     trees, again = grow(both, y, 2, rounds=30), grow(both[mixed], y[mixed], 2, rounds=30)
     assert trees.column.max() == 2
     assert np.array_equal(trees.column, again.column) and np.array_equal(trees.value, again.value)
+
+
+def test_sums_below_every_cut_of_several_groups():
+    rng = np.random.default_rng(2)
+    x = np.where(rng.random((300, 5)) < 0.7, 0.0, rng.normal(size=(300, 5)).round(1))
+    x[:, 4] = 3.0
+    cuts, weights = Cuts.of(x, 8), rng.integers(-9, 9, (2, 300)).astype(float)
+    groups = [np.arange(0, 300, 3), np.array([7]), np.array([], int)]
+    plain = [[[line[at][x[at, c] <= place].sum() for c, place in zip(cuts.column, cuts.place)] for line in weights] for at in groups]
+    assert np.array_equal(cuts.sums(groups, weights), plain)
+    # Only values outside the commonest bin of their column are visited.
+    assert len(cuts.entries) < 0.5 * x.size
+
+
+def test_scores_follow_each_row_down_the_trees():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, 4))
+    trees = grow(x, rng.integers(0, 3, 150), 3, rounds=6)
+    for row, found in zip(x[:20], trees.scores(x[:20])):
+        plain = trees.prior.copy()
+        for at in trees.roots:
+            for k, node in enumerate(at):
+                while trees.column[node] >= 0:
+                    node = trees.child[node] + int(row[trees.column[node]] > trees.place[node])
+                plain[k] += trees.value[node]
+        assert np.array_equal(plain, found)
