@@ -26,3 +26,13 @@ def test_no_test_member_or_later_row_reaches_the_model(spark, data_root):
         train, test = (part.collect() for part in modelling.split_by_date(rows, cut))
         assert train and test and not {r.member_id for r in train} & {r.member_id for r in test}
         assert max(max(r[1], r[2]) for r in train) < cut <= min(min(r[1], r[2]) for r in test)
+
+
+def test_one_matrix_serves_all_label_schemes(spark, data_root, monkeypatch):
+    built, build = [], matrices.labelled_training_set
+    monkeypatch.setattr(matrices, "labelled_training_set", lambda *args: built.append(args) or build(*args))
+    found = modelling.compare_labelings(spark, f"{data_root}/sf0.01", family="bayes").collect()
+    assert len(built) == 1
+    for r in found:
+        rows = matrices.split_rows(spark, f"{data_root}/sf0.01", r.scheme)
+        assert r.test_rows == rows.where("split = 'test'").count()
