@@ -36,3 +36,12 @@ def test_one_matrix_serves_all_label_schemes(spark, data_root, monkeypatch):
     for r in found:
         rows = matrices.split_rows(spark, f"{data_root}/sf0.01", r.scheme)
         assert r.test_rows == rows.where("split = 'test'").count()
+
+
+def test_all_scenarios_are_scored_in_one_pass(spark, data_root, monkeypatch):
+    calls, predict = [], modelling.StageModel.predict
+    monkeypatch.setattr(modelling.StageModel, "predict", lambda *args, **more: calls.append(1) or predict(*args, **more))
+    found = modelling.history_ablation(spark, f"{data_root}/sf0.01", family="bayes").collect()
+    assert len(calls) == 1 and [r.scenario for r in found] == [1, 2, 3, 4, 5]
+    pred = modelling.classify(spark, f"{data_root}/sf0.01", "bayes").collect()
+    assert found[4].accuracy == pytest.approx(sum(r.actual == r.predicted for r in pred) / len(pred))
