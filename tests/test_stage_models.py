@@ -1,6 +1,7 @@
 """What every stage classifier promises: one prediction per test row, better than the commonest stage; and a backtest without leaks."""
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 
@@ -45,3 +46,10 @@ def test_all_scenarios_are_scored_in_one_pass(spark, data_root, monkeypatch):
     assert len(calls) == 1 and [r.scenario for r in found] == [1, 2, 3, 4, 5]
     pred = modelling.classify(spark, f"{data_root}/sf0.01", "bayes").collect()
     assert found[4].accuracy == pytest.approx(sum(r.actual == r.predicted for r in pred) / len(pred))
+
+
+def test_training_folds_are_drawn_side_by_side(spark, monkeypatch):
+    both, draw = Barrier(2, timeout=60), modelling.balance_classes
+    monkeypatch.setattr(modelling, "balance_classes", lambda *args: both.wait() >= 0 and draw(*args))
+    rows = spark.createDataFrame([(f"m{n}", float(n % 2), S.STAGES[n % 2]) for n in range(40)], "member_id string, x double, label string")
+    assert modelling.kfold_accuracy(rows, ["x"], ["boosted"], folds=2)["boosted"] == (1.0, 0.0)
